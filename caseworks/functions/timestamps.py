@@ -7,40 +7,30 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# month/day/year hour:minute:second AM|PM, leading zeros optional
-_US_12H = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}) ([AaPp][Mm])$"
-# year-month-day hour:minute:second with a space or 'T'
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+# Accepted date-time forms, as one Spark datetime pattern with optional
+# sections: month/day/year with a 12-hour clock and AM/PM (leading zeros
+# optional), or year-month-day with a space or 'T' and a 24-hour clock.
+TIMESTAMP_PATTERN = "[M/d/yyyy h:m:s a][yyyy-M-d H:m:s][yyyy-M-d'T'H:m:s]"
 
-
-def _make(year: Column, month: Column, day: Column, hour: Column, minute: Column,
-          second: Column) -> Column:
-    # try_make_timestamp_ntz would roll second 60 into the next minute; here it
-    # is simply not a valid time.
-    ok = second.between(0, 59) & minute.between(0, 59)
-    return F.when(ok, F.call_function("try_make_timestamp_ntz", year, month, day, hour,
-                                      minute, second.cast("decimal(8,6)")))
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def parse_local_timestamp(col: Column) -> Column:
     """Parse the accepted date-time forms into TIMESTAMP_NTZ; anything else is null.
 
-    Accepted: ``M/d/yyyy h:mm:ss AM`` (12-hour clock, leading zeros optional)
-    and ``yyyy-M-d H:mm:ss`` with a space or ``T``. Invalid fields (month 13,
-    hour 25, minute 61) give null. The wall-clock value is kept as is: no
-    time zone is involved at any step.
+    Text that is no valid date-time (words, month 13, hour 25, second 60,
+    February 30, trailing text, blank) gives null. The wall-clock value is
+    kept: the text is read with an explicit +00:00 offset and turned into a
+    timezone-free value by adding its microseconds to the NTZ epoch, so
+    neither the session time zone nor daylight-saving gaps can move it.
     """
-    parts = F.split(col, "[/: T-]")
-
-    def num(i: int) -> Column:
-        return parts.getItem(i).try_cast("int")
-
-    h12 = num(3)
-    pm = F.upper(parts.getItem(6)) == "PM"
-    hour24 = F.when(h12.between(1, 12), (h12 % 12) + F.when(pm, 12).otherwise(0))
-    us_ts = _make(num(2), num(0), num(1), hour24, num(4), num(5))
-    iso_ts = _make(num(0), num(1), num(2), F.when(num(3).between(0, 23), num(3)), num(4), num(5))
-    return F.when(col.rlike(_US_12H), us_ts).when(col.rlike(_ISO), iso_ts)
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    instant = F.try_to_timestamp(F.concat(col, F.lit(" +0000")),
+                                 F.lit(TIMESTAMP_PATTERN + " Z"))
+    # Every accepted form starts with a digit; this also keeps a blank text
+    # (all optional sections absent) from reading as the epoch.
+    return F.when(col.rlike("^[0-9]"),
+                  F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
 
 
 def hours_between(start: Column, end: Column) -> Column:

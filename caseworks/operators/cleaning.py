@@ -70,6 +70,11 @@ def annotate(df: DataFrame, lookups: Lookups) -> DataFrame:
         else F.lit(None).cast("string").alias("raw_case_summary"),
         *[_text(df, c).alias(c) for c in text_cols],
     )
+    step1 = step1.withColumns({
+        "agency_text": F.col("agency") if "agency" in text_cols else F.lit(None).cast("string"),
+        "case_status_text": (F.col("case_status") if "case_status" in text_cols
+                             else F.lit(None).cast("string")),
+    })
     agency_hit = labels.lookup(F.col("agency"), lookups.agency_renames)
     status_hit = labels.lookup(F.col("case_status"), lookups.status_renames)
     step2 = step1.withColumns({
@@ -129,24 +134,30 @@ def request_id(file_year: Column, row_pos: Column) -> Column:
     return F.format_string("%d-%06d", file_year.cast("int"), row_pos)
 
 
+def record_key(df: DataFrame, columns: list[str]) -> Column:
+    """The exact content of a record as one array key (blank and null both as '')."""
+    return F.array(*[F.coalesce(F.col(c), F.lit("")) for c in columns])
+
+
 def distinct_records(raw: DataFrame) -> DataFrame:
     """One row per distinct source record, with its earliest position and copy count.
 
     Records are equal when every source column is equal, blank equal to null,
     judged on the raw text before any trimming. The earliest copy (lowest
-    file_year, then row_pos) gives the position. One aggregation: partial
-    aggregation folds copies before the shuffle, so a hot record costs little.
+    file_year, then row_pos) gives the position. One aggregation on a single
+    array key: partial aggregation folds copies before the shuffle, so a hot
+    record costs little, and the key keeps the generated code small.
     """
     src = source_columns(raw)
     packed = F.shiftleft(F.col("file_year").cast("long"), _POS_SHIFT) + F.col("row_pos")
-    grouped = raw.groupBy(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in src]).agg(
+    grouped = raw.groupBy(record_key(raw, src).alias("_key")).agg(
         F.min(packed).alias("_first"), F.count(F.lit(1)).alias("copies"))
     return grouped.select(
         F.shiftright(F.col("_first"), _POS_SHIFT).cast("smallint").alias("file_year"),
         (F.col("_first") - F.shiftleft(F.shiftright(F.col("_first"), _POS_SHIFT), _POS_SHIFT))
         .alias("row_pos"),
         "copies",
-        *src,
+        *[F.col("_key").getItem(i).alias(c) for i, c in enumerate(src)],
     )
 
 
@@ -196,21 +207,25 @@ def clean_requests(raw: DataFrame, lookups: Lookups,
 
 
 def mark_exact_duplicates(raw: DataFrame) -> DataFrame:
-    """Per raw record: whether it survives exact-repeat removal, its group's first copy and size."""
+    """Per raw record: whether it survives exact-repeat removal, its group's first copy and size.
+
+    The per-key summary (one row per distinct record) is joined back on the
+    record key; a key held by very many copies is a skewed join key, which
+    adaptive execution splits across tasks.
+    """
     src = source_columns(raw)
-    keys = [f"_k{i}" for i in range(len(src))]
-    firsts = distinct_records(raw).select(
-        *[F.col(c).alias(k) for c, k in zip(src, keys)],
-        F.col("file_year").alias("first_file_year"), F.col("row_pos").alias("first_row_pos"),
-        "copies")
-    records = raw.select("file_year", "row_pos",
-                         *[F.coalesce(F.col(c), F.lit("")).alias(k) for c, k in zip(src, keys)])
-    joined = records.join(firsts, on=keys, how="inner")
-    return joined.select(
+    packed = F.shiftleft(F.col("file_year").cast("long"), _POS_SHIFT) + F.col("row_pos")
+    keyed = raw.select("file_year", "row_pos", record_key(raw, src).alias("_key"))
+    firsts = keyed.groupBy("_key").agg(F.min(packed).alias("_first"),
+                                       F.count(F.lit(1)).alias("copies"))
+    first_year = F.shiftright(F.col("_first"), _POS_SHIFT)
+    first_pos = F.col("_first") - F.shiftleft(first_year, _POS_SHIFT)
+    return keyed.join(firsts, "_key", "inner").select(
         "file_year", "row_pos",
-        ((F.col("file_year") == F.col("first_file_year"))
-         & (F.col("row_pos") == F.col("first_row_pos"))).alias("keep"),
-        "first_file_year", "first_row_pos", "copies")
+        ((F.shiftleft(F.col("file_year").cast("long"), _POS_SHIFT) + F.col("row_pos"))
+         == F.col("_first")).alias("keep"),
+        first_year.cast("smallint").alias("first_file_year"), first_pos.alias("first_row_pos"),
+        "copies")
 
 
 # Ordered steps of the cleaning log.
