@@ -56,18 +56,21 @@ class CaseData:
             shared["lookups"] = Lookups.load(self.spark, self.data_dir)
         return shared["lookups"]
 
-    @cached_property
-    def requests(self) -> DataFrame:
-        """The cleaned request table (fixed columns)."""
-        plan = cleaning.clean_cases(self.raw, self.lookups)
+    def shared_table(self, name: str, build) -> DataFrame:
+        """``build()`` checkpointed once per session and folder (or the plain plan)."""
         if not self.materialize:
-            return plan
+            return build()
         shared = _shared(self.spark, self.data_dir)
         with _LOCK:
-            if "requests" not in shared:
+            if name not in shared:
                 checkpoint_dir(self.spark)
-                shared["requests"] = plan.checkpoint(eager=True)
-            return shared["requests"]
+                shared[name] = build().checkpoint(eager=True)
+            return shared[name]
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """The cleaned request table (fixed columns)."""
+        return self.shared_table("requests", lambda: cleaning.clean_cases(self.raw, self.lookups))
 
     @property
     def field(self) -> DataFrame:

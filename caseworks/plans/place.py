@@ -41,8 +41,12 @@ class Places:
 
     @cached_property
     def placed(self) -> DataFrame:
-        """Cleaned requests with nbhd_id (null when unplaced); every request kept once."""
-        return assign_areas(self.data.requests, self.data.neighborhoods)
+        """Cleaned requests with nbhd_id (null when unplaced); every request kept once.
+
+        Materialised once per session and folder, like the cleaned table.
+        """
+        return self.data.shared_table(
+            "placed", lambda: assign_areas(self.data.requests, self.data.neighborhoods))
 
     @cached_property
     def top(self) -> DataFrame:
