@@ -149,14 +149,24 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     record costs little, and the key keeps the generated code small.
     """
     src = source_columns(raw)
-    packed = F.shiftleft(F.col("file_year").cast("long"), _POS_SHIFT) + F.col("row_pos")
     grouped = raw.groupBy(record_key(raw, src).alias("_key")).agg(
-        F.min(packed).alias("_first"), F.count(F.lit(1)).alias("copies"))
-    return grouped.select(
-        F.shiftright(F.col("_first"), _POS_SHIFT).cast("smallint").alias("file_year"),
-        (F.col("_first") - F.shiftleft(F.shiftright(F.col("_first"), _POS_SHIFT), _POS_SHIFT))
-        .alias("row_pos"),
-        "copies",
+        F.min(packed_position(F.col("file_year"), F.col("row_pos"))).alias("_first"),
+        F.count(F.lit(1)).alias("copies"))
+    return records_from_keys(grouped, src, "copies")
+
+
+def packed_position(file_year: Column, row_pos: Column) -> Column:
+    """A record's file position as one long that orders like (file_year, row_pos)."""
+    return F.shiftleft(file_year.cast("long"), _POS_SHIFT) + row_pos
+
+
+def records_from_keys(keyed: DataFrame, src: list[str], *extra: str) -> DataFrame:
+    """Records rebuilt from a ``_key`` content array and a packed ``_first`` position."""
+    first_year = F.shiftright(F.col("_first"), _POS_SHIFT)
+    return keyed.select(
+        first_year.cast("smallint").alias("file_year"),
+        (F.col("_first") - F.shiftleft(first_year, _POS_SHIFT)).alias("row_pos"),
+        *extra,
         *[F.col("_key").getItem(i).alias(c) for i, c in enumerate(src)],
     )
 

@@ -19,7 +19,7 @@ from caseworks.tables import Lookups, read_table
 # instead of re-running the cleaning, and a lost executor costs a re-read,
 # not a recomputation of the whole lineage.
 _SHARED: dict[tuple[str, str], dict] = {}
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 
 
 def _shared(spark: SparkSession, data_dir: str) -> dict:

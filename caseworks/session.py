@@ -59,3 +59,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for a named intermediate table under the checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+_SHIPPED_KEY = "spark.caseworks.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per context).
+
+    Steps that run Python in tasks (``mapInPandas``) pickle functions by
+    module reference; the package is zipped into the checkpoint folder and
+    added with ``addPyFile``, as ``--py-files`` would on submit.
+    """
+    sc = spark.sparkContext
+    if sc.getConf().get(_SHIPPED_KEY, "false") == "true" or spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = tempfile.mkdtemp(prefix="pyfiles-", dir=checkpoint_dir(spark)) \
+        if checkpoint_dir(spark).startswith("/") else tempfile.mkdtemp(prefix="caseworks-pyfiles-")
+    archive = os.path.join(target_dir, "caseworks.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")
