@@ -84,7 +84,8 @@ def rolling_12_month(requests: DataFrame, months: int = ROLLING_MONTHS) -> DataF
     spine = field.select("request_category").distinct().select(
         "request_category",
         F.explode(F.sequence(first_month.cast("date"), last_month.cast("date"),
-                             F.expr("INTERVAL 1 MONTH"))).cast("timestamp_ntz").alias("month"))
+                             F.expr("INTERVAL 1 MONTH"))).alias("month_day")).select(
+        "request_category", F.col("month_day").cast("timestamp_ntz").alias("month"))
     filled = spine.join(counts, ["request_category", "month"], "left").withColumn(
         "field_requests", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     w = Window.partitionBy("request_category").orderBy("month")
