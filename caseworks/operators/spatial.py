@@ -38,13 +38,11 @@ def band_index(neighborhoods: DataFrame, size: float = BAND_DEGREES) -> DataFram
 
 
 def checked_band_index(neighborhoods: DataFrame, size: float = BAND_DEGREES,
-                       max_entries: int = MAX_INDEX_ENTRIES) -> DataFrame:
-    """The band index after checking it is small enough to broadcast."""
+                       max_entries: int = MAX_INDEX_ENTRIES) -> tuple[DataFrame, bool]:
+    """The band index and whether it is small enough to broadcast (one small count job)."""
     index = band_index(neighborhoods, size)
     entries = index.select(F.sum(F.size("edges"))).first()[0] or 0
-    if entries > max_entries:
-        raise ValueError(f"polygon band index has {entries} entries; more than {max_entries}")
-    return index
+    return index, entries <= max_entries
 
 
 def containing_area(edges_col: Column, lon: Column, lat: Column) -> Column:
@@ -59,16 +57,20 @@ def containing_area(edges_col: Column, lon: Column, lat: Column) -> Column:
 
 
 def assign_areas(points: DataFrame, neighborhoods: DataFrame, lon_col: str = "longitude",
-                 lat_col: str = "latitude", size: float = BAND_DEGREES) -> DataFrame:
+                 lat_col: str = "latitude", size: float = BAND_DEGREES,
+                 max_broadcast_entries: int = MAX_INDEX_ENTRIES) -> DataFrame:
     """Add ``nbhd_id``: the area containing each point; null without coordinates or outside all.
 
     Every input row is kept exactly once (left join on a unique band key).
+    The index is broadcast when its checked size allows; beyond that it is a
+    shuffled equi-join on the band, where adaptive execution splits hot bands.
     """
-    index = checked_band_index(neighborhoods, size)
+    index, small = checked_band_index(neighborhoods, size, max_broadcast_entries)
+    index = index.withColumnRenamed("band", "_band")
     lon, lat = F.col(lon_col), F.col(lat_col)
     has_point = lon.isNotNull() & lat.isNotNull()
     keyed = points.withColumn("_band", F.when(has_point, band_of(lat, size)))
-    joined = keyed.join(F.broadcast(index.withColumnRenamed("band", "_band")), "_band", "left")
+    joined = keyed.join(F.broadcast(index) if small else index, "_band", "left")
     return joined.withColumn(
         "nbhd_id", F.when(has_point & F.col("edges").isNotNull(),
                           containing_area(F.col("edges"), lon, lat)).cast("int")).drop(

@@ -47,6 +47,19 @@ def test_assignment_matches_brute_force(spark, small_dir):
         assert got[pid] == (want[0] if want else None), pid
 
 
+def test_shuffled_join_matches_broadcast(spark, small_dir):
+    areas = read_table(spark, small_dir, "neighborhoods")
+    rng = random.Random(11)
+    points = [(i, rng.uniform(-105.12, -104.59), rng.uniform(39.60, 39.92)) for i in range(2000)]
+    points.append((2000, None, 39.7))
+    df = spark.createDataFrame(points, "pid int, longitude double, latitude double")
+    broadcast = assign_areas(df, areas)
+    shuffled = assign_areas(df, areas, max_broadcast_entries=0)
+    want = {r.pid: r.nbhd_id for r in broadcast.collect()}
+    got = {r.pid: r.nbhd_id for r in shuffled.collect()}
+    assert got == want and len(got) == len(points)
+
+
 def test_centroids_inside_bounds(spark, small_dir):
     loaded = load_neighborhoods(read_table(spark, small_dir, "neighborhoods")).collect()
     assert len(loaded) == read_table(spark, small_dir, "neighborhoods").count()
