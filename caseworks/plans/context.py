@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caseworks.operators import cleaning
 from caseworks.session import checkpoint_dir
-from caseworks.tables import Lookups, read_table
+from caseworks.tables import Lookups, read_table, spread_scan
 
 # Cleaned tables and lookups already built in this process, per Spark session
 # and data folder. The cleaned table is a reliable checkpoint in the
@@ -47,7 +47,7 @@ class CaseData:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.table("raw_requests")
+        return spread_scan(self.table("raw_requests"), "file_year", "row_pos")
 
     @cached_property
     def lookups(self) -> Lookups:

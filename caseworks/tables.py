@@ -18,6 +18,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a scan over all task slots when it reads as fewer splits than that.
+
+    A table stored as one large row group is read by one task, and every
+    row-level step after it runs in that task. Listing a scan's splits plans
+    the query without running it; when there are at least as many splits as
+    task slots (any large table), the scan is returned unchanged and no
+    shuffle is added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys) if keys else df.repartition(slots)
+
+
 def collect_bounded(df: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> list[Row]:
     """Collect a lookup table after proving it has at most ``limit`` rows."""
     rows = df.limit(limit + 1).collect()

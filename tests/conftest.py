@@ -23,7 +23,7 @@ def spark():
     session = build_session("local[*]", app_name="caseworks-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="caseworks-test-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="caseworks-test-ckpt-"))
     yield session
 
 
