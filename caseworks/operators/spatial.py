@@ -45,14 +45,19 @@ def checked_band_index(neighborhoods: DataFrame, size: float = BAND_DEGREES,
     return index, entries <= max_entries
 
 
-def containing_area(edges_col: Column, lon: Column, lat: Column) -> Column:
-    """nbhd_id of the area whose ring edges an eastward ray from (lon, lat) crosses an odd number of times."""
+def crossed_areas(edges_col: Column, lon: Column, lat: Column) -> Column:
+    """nbhd_id of every edge an eastward ray from (lon, lat) crosses (one entry per crossing)."""
     crossing = F.filter(
         edges_col,
         lambda e: ((e["y1"] > lat) != (e["y2"] > lat))
         & (lon < (e["x2"] - e["x1"]) * (lat - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]))
-    ids = F.array_distinct(F.transform(crossing, lambda e: e["nbhd_id"]))
-    odd = F.filter(ids, lambda i: F.size(F.filter(crossing, lambda e: e["nbhd_id"] == i)) % 2 == 1)
+    return F.transform(crossing, lambda e: e["nbhd_id"])
+
+
+def odd_area(ids_col: Column) -> Column:
+    """The first id that occurs an odd number of times in ``ids_col`` (the containing area)."""
+    odd = F.filter(F.array_distinct(ids_col),
+                   lambda i: F.size(F.filter(ids_col, lambda j: j == i)) % 2 == 1)
     return F.try_element_at(odd, F.lit(1))
 
 
@@ -71,7 +76,9 @@ def assign_areas(points: DataFrame, neighborhoods: DataFrame, lon_col: str = "lo
     has_point = lon.isNotNull() & lat.isNotNull()
     keyed = points.withColumn("_band", F.when(has_point, band_of(lat, size)))
     joined = keyed.join(F.broadcast(index) if small else index, "_band", "left")
-    return joined.withColumn(
-        "nbhd_id", F.when(has_point & F.col("edges").isNotNull(),
-                          containing_area(F.col("edges"), lon, lat)).cast("int")).drop(
-        "_band", "edges")
+    # The edge tests run once per point, in their own projection; the parity
+    # step then works on the short list of crossed area ids.
+    crossed = joined.withColumn(
+        "_crossed", F.when(has_point & F.col("edges").isNotNull(),
+                           crossed_areas(F.col("edges"), lon, lat))).drop("_band", "edges")
+    return crossed.withColumn("nbhd_id", odd_area(F.col("_crossed")).cast("int")).drop("_crossed")
