@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,11 @@ from caseworks.session import checkpoint_dir
 from caseworks.tables import Lookups, read_table, spread_scan
 
 # Cleaned tables and lookups already built in this process, per Spark session
-# and data folder. The cleaned table is a reliable checkpoint in the
-# session's checkpoint folder, so every metric job reads the same stored rows
-# instead of re-running the cleaning, and a lost executor costs a re-read,
-# not a recomputation of the whole lineage.
+# and data folder. The cleaned table is written once as Parquet in the
+# session's checkpoint folder and read back, so every metric job reads the
+# same stored rows instead of re-running the cleaning (a lost executor costs
+# a re-read, not a recomputation of the whole lineage), and each job's scan
+# reads only its own columns with its filters pushed down.
 _SHARED: dict[tuple[str, str], dict] = {}
 _LOCK = threading.RLock()
 
@@ -57,14 +59,16 @@ class CaseData:
         return shared["lookups"]
 
     def shared_table(self, name: str, build) -> DataFrame:
-        """``build()`` checkpointed once per session and folder (or the plain plan)."""
+        """``build()`` written once per session and folder and read back (or the plain plan)."""
         if not self.materialize:
             return build()
         shared = _shared(self.spark, self.data_dir)
         with _LOCK:
             if name not in shared:
-                checkpoint_dir(self.spark)
-                shared[name] = build().checkpoint(eager=True)
+                path = os.path.join(checkpoint_dir(self.spark),
+                                    f"caseworks-{name}-{uuid.uuid4().hex}")
+                build().write.mode("errorifexists").parquet(path)
+                shared[name] = self.spark.read.parquet(path)
             return shared[name]
 
     @cached_property
