@@ -90,8 +90,11 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
             yield batch.slice(a, b - a)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of each text of an Arrow string array; a null text has none."""
+def split_words(texts: pa.Array, letters_only: bool = False) -> Words:
+    """The words of each text of an Arrow string array; a null text has none.
+
+    With ``letters_only``, punctuation and symbols part words as blanks do.
+    """
     texts = texts.fill_null("")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -103,6 +106,8 @@ def split_words(texts: pa.Array) -> Words:
     offsets = offsets - offsets[0]
     inside = np.ones(256, bool)
     inside[[32, *range(9, 14)]] = False
+    if letters_only:
+        inside[:128] = [chr(c).isalnum() for c in range(128)]
     solid = np.zeros(len(data) + 2, bool)
     solid[1:-1] = inside[data]
     edge = np.zeros(len(data) + 1, bool)
