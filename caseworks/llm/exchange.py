@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from caseworks.llm.words import split_words, text_slices
 
 # Text bytes of a block on average.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 # Documents without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
