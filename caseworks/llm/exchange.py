@@ -1,7 +1,7 @@
 """Blocks of documents that look up 64-bit keys in one another through Spark.
 
-Documents are dealt into blocks by a hash of their id, and keys into parts by a
-hash of the key. A block sends each part one row with a sorted array of its
+Documents are dealt into blocks by a hash of their id, and keys, which are
+hashes, into parts by their range. A block sends each part one row with a sorted array of its
 keys, so a shuffle moves a few large rows rather than one for each word, and a
 key that is common everywhere counts once or twice for a block.
 """
@@ -21,7 +21,6 @@ from caseworks.llm.words import split_words, text_slices
 BLOCK_BYTES = 4 << 20
 # Documents without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pack(values: np.ndarray, rising: bool = False) -> bytes:
@@ -58,19 +57,45 @@ def word_blocks(table: pa.Table, lower: bool = False) -> Iterator[tuple[np.ndarr
 
 
 def dealt(block: int, n_parts: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
-    """Rows (part, block, keys, values...) that carry sorted keys to their parts."""
-    part = ((keys * _SPREAD) >> np.uint64(32)) % np.uint64(n_parts)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(n_parts + 1, dtype=np.uint64))
+    """Rows (part, block, keys, values...) that carry sorted hashes to their parts, which are ranges of hashes."""
+    part = ((keys >> np.uint64(32)) * np.uint64(n_parts)) >> np.uint64(32)
+    cuts = np.searchsorted(part, np.arange(n_parts + 1, dtype=np.uint64))
     used = np.flatnonzero(np.diff(cuts))
-    pieces = [order[cuts[p]:cuts[p + 1]] for p in used]
     columns = {"part": pa.array(used, pa.int32()), "block": pa.array(np.full(len(used), block), pa.int32()),
-               "keys": pa.array([pack(keys[i], rising=True) for i in pieces], pa.binary())}
+               "keys": pa.array([pack(keys[cuts[p]:cuts[p + 1]], rising=True) for p in used], pa.binary())}
     for k, value in enumerate(values):
-        columns[f"value{k}"] = pa.array([pack(value[i]) for i in pieces], pa.binary())
+        columns[f"value{k}"] = pa.array([pack(value[cuts[p]:cuts[p + 1]]) for p in used], pa.binary())
     return pa.table(columns)
 
 
+class Gathered:
+    """The keys that all blocks have sent to a part, grouped by key."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows = rows
+        self.sent = [unpack(k, rising=True) for k in rows.column("keys").to_pylist()]
+        keys = np.concatenate(self.sent)
+        # Each block's keys are sorted, which a merging sort makes use of.
+        self.order = np.argsort(keys, kind="stable")
+        keys = keys[self.order]
+        new = np.ones(len(keys), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        self.starts = np.flatnonzero(new)
+        self.keys = keys[self.starts]
+        self.group = np.cumsum(new) - 1
+        self.times = np.diff(np.append(self.starts, len(keys)))
+
+    def value(self, column: str) -> np.ndarray:
+        """A packed column in the order of the groups."""
+        return np.concatenate([unpack(v) for v in self.rows.column(column).to_pylist()])[self.order]
+
+    def by_block(self, of_group: np.ndarray) -> list[np.ndarray]:
+        """A value of each group, for the keys that each row has sent."""
+        out = np.empty(len(self.order), of_group.dtype)
+        out[self.order] = of_group[self.group]
+        return np.split(out, np.cumsum([len(k) for k in self.sent])[:-1])
+
+
 def repeated_keys(blocks: DataFrame, n_parts: int,
                   keys_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]],
                   with_first: bool = False) -> DataFrame:
@@ -98,20 +123,15 @@ def repeated_keys(blocks: DataFrame, n_parts: int,
         return dealt(key[0].as_py(), n_parts, keys[chosen], *([ids[chosen]] if with_first else []))
 
     def answer(table: pa.Table) -> pa.Table:
-        sent = [unpack(k, rising=True) for k in table.column("keys").to_pylist()]
-        keys = np.concatenate(sent)
-        if with_first:
-            ids = np.concatenate([unpack(v) for v in table.column("value0").to_pylist()])
-            order = np.lexsort((ids, keys))
-            keys, ids = keys[order], ids[order]
-        else:
-            keys = np.sort(keys)
-        known, at, times = np.unique(keys, return_index=True, return_counts=True)
-        known, at = known[times > 1], at[times > 1]
-        shared = [np.intersect1d(k, known) for k in sent]
-        out = {"block": table.column("block"), "keys": pa.array([pack(k, rising=True) for k in shared], pa.binary())}
+        all_sent = Gathered(table)
+        chosen = all_sent.by_block(all_sent.times > 1)
+        for keys, own in zip(all_sent.sent, chosen):
+            own[1:] &= keys[1:] != keys[:-1]
+        out = {"block": table.column("block"), "keys": pa.array(
+            [pack(k[own], rising=True) for k, own in zip(all_sent.sent, chosen)], pa.binary())}
         if with_first:
-            out["value0"] = pa.array([pack(ids[at][np.searchsorted(known, k)]) for k in shared], pa.binary())
+            first = all_sent.by_block(np.minimum.reduceat(all_sent.value("value0"), all_sent.starts))
+            out["value0"] = pa.array([pack(f[own]) for f, own in zip(first, chosen)], pa.binary())
         return pa.table(out)
 
     more = ", value0 binary" if with_first else ""

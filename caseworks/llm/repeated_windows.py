@@ -4,8 +4,9 @@ Recompression shortens all texts in rounds by the same rules: a run of one
 symbol gets a name for symbol and length, then pairs of a left and a right
 symbol get a name each. Names and sides are hashes of what they stand for, so
 they agree everywhere, and equal passages turn into equal symbols except near
-their ends. Symbols that several documents have show where repeats can lie;
-there every window of words is looked up exactly.
+their ends. A window can only be repeated where all symbols in it, taken in
+pairs of neighbours, are known from another document; there every window of
+words is looked up exactly.
 """
 
 from __future__ import annotations
@@ -15,75 +16,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseworks.llm.exchange import block_count, contains, dealt, in_blocks, pack, repeated_keys, united, unpack, word_blocks
+from caseworks.llm.exchange import Gathered, block_count, contains, dealt, in_blocks, pack, repeated_keys, united, word_blocks
 from caseworks.llm.storage import stored, table
 from caseworks.llm.words import _mix, ngram_hashes, windows_inside
 
 WINDOW_WORDS = 13
+ROUNDS = 2
+_PAIR = np.uint64(0xD1342543DE82EF95)
 
 
-def rounds_for(window: int) -> int:
-    """Rounds after which each repeated window still has a symbol of its own.
+def phrases(hashes: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """(name, text, first window, last window) of neighbouring symbols after recompression.
 
-    A round can spoil two symbols at either end of a window, and symbols grow
-    to at most twice their words.
+    The windows that start at the word positions ``first`` to ``last`` hold all
+    words that decide about the phrase: where such a window is repeated, the
+    phrase is repeated too. Phrases that need more words than a window are left out.
     """
-    rounds, left = 0, window
-    while left - 4 * 2 ** rounds >= 1:
-        left -= 4 * 2 ** rounds
-        rounds += 1
-    return rounds
-
-
-def symbols(hashes: np.ndarray, bounds: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, ...]:
-    """(names, text, first window, last window) of what recompression makes of texts.
-
-    A symbol lies inside the windows that start from ``first`` to ``last``
-    (word positions, within the text). Runs are listed too, as any two equal
-    neighbours in a window tell them.
-    """
-    names = hashes
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    start = np.arange(len(names))
-    end = start + 1
-    out = []
-    for r in range(rounds_for(window)):
-        joined = np.zeros(len(names), bool)
-        joined[1:] = (names[1:] == names[:-1]) & (text[1:] == text[:-1])
-        head = np.flatnonzero(~joined)
+    names, text = hashes, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    # The words [low, high) decide about a symbol. Beyond the ends of a text nothing is known.
+    low, high = np.arange(len(names)), np.arange(len(names)) + 1
+    far = 1 << 40
+
+    def around():
+        same = text[1:] == text[:-1]
+        return (np.append(-far, np.where(same, low[:-1], -far))[:len(low)],
+                np.append(np.where(same, high[1:], far), far)[:len(high)])
+
+    for r in range(ROUNDS):
+        before, after = around()
+        head = np.ones(len(names), bool)
+        head[1:] = (names[1:] != names[:-1]) | (text[1:] != text[:-1])
+        head = np.flatnonzero(head)
         length = np.diff(np.append(head, len(names)))
-        long = length > 1
-        first, last = head[long], head[long] + length[long] - 1
-        out.append((_mix(names[first] + np.uint64(2 * r + 1)), text[first], end[first + 1] - window, start[last - 1]))
-        tail = head + length - 1
-        named = np.where(long, _mix(names[head] * np.uint64(2 * r + 3) + length.astype(np.uint64)), names[head])
-        names, text, start, end = named, text[head], start[head], end[tail]
+        names = np.where(length > 1, _mix(names[head] * np.uint64(2 * r + 3) + length.astype(np.uint64)), names[head])
+        text, low, high = text[head], before[head], after[head + length - 1]
+        before, after = around()
         right = (_mix(names + np.uint64(1000 + r)) & np.uint64(1)).astype(bool)
-        pair = np.zeros(len(names), bool)
-        pair[:-1] = ~right[:-1] & right[1:] & (text[1:] == text[:-1])
-        second = np.zeros(len(names), bool)
-        second[1:] = pair[:-1]
-        at = np.flatnonzero(pair)
-        names, end = names.copy(), end.copy()
-        names[at] = _mix(names[at] * np.uint64(0xD1342543DE82EF95) + names[at + 1])
-        end[at] = end[at + 1]
-        names, text, start, end = (x[~second] for x in (names, text, start, end))
-    out.append((names, text, end - window, start))
-    names, text, first, last = (np.concatenate([o[c] for o in out]) for c in range(4))
-    first = np.maximum(first, bounds[text])
-    last = np.minimum(last, bounds[text + 1] - window)
-    kept = first <= last
-    return names[kept], text[kept], first[kept], last[kept]
+        opens = np.zeros(len(names), bool)
+        opens[:-1] = ~right[:-1] & right[1:] & (text[1:] == text[:-1])
+        closes = np.append(False, opens[:-1])[:len(names)]
+        at = np.flatnonzero(opens)
+        # A single symbol is single because of the neighbour it could have joined.
+        low = np.where(right & ~closes, np.minimum(low, before), low)
+        high = np.where(~right, np.maximum(high, after), high)
+        names = names.copy()
+        names[at] = _mix(names[at] * _PAIR + names[at + 1])
+        high[at] = np.maximum(high[at], high[at + 1])
+        names, text, low, high = (x[~closes] for x in (names, text, low, high))
+    keys = _mix(names[:-1] * _PAIR + names[1:])
+    low, high = np.minimum(low[:-1], low[1:]), np.maximum(high[:-1], high[1:])
+    kept = (text[:-1] == text[1:]) & (high - low <= window)
+    return keys[kept], text[:-1][kept], high[kept] - window, low[kept]
 
 
 def _candidate_windows(hashes: np.ndarray, bounds: np.ndarray, shared: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the windows that hold a shared symbol."""
-    names, _, first, last = symbols(hashes, bounds, window)
-    hit = contains(shared, names)
+    """Positions of the windows in which every phrase is shared with another document."""
+    keys, _, first, last = phrases(hashes, bounds, window)
+    single = ~contains(shared, keys)
     depth = np.zeros(len(hashes) + 1, np.int64)
-    np.add.at(depth, first[hit], 1)
-    np.add.at(depth, last[hit] + 1, -1)
-    return np.flatnonzero(np.cumsum(depth[:-1]) > 0)
+    np.add.at(depth, np.maximum(first[single], 0), 1)
+    np.add.at(depth, last[single] + 1, -1)
+    at = windows_inside(bounds, window)
+    return at[np.cumsum(depth[:-1])[at] == 0]
 
 
 def first_documents(blocks: DataFrame, shared: DataFrame, n_parts: int, window: int) -> DataFrame:
@@ -102,14 +96,10 @@ def first_documents(blocks: DataFrame, shared: DataFrame, n_parts: int, window:
         return dealt(key[0].as_py(), n_parts, keys, ids[order][at])
 
     def answer(rows: pa.Table) -> pa.Table:
-        sent = [unpack(k, rising=True) for k in rows.column("keys").to_pylist()]
-        ids = np.concatenate([unpack(v) for v in rows.column("value0").to_pylist()])
-        keys = np.concatenate(sent)
-        order = np.lexsort((ids, keys))
-        known, at = np.unique(keys[order], return_index=True)
-        first = ids[order][at]
+        sent = Gathered(rows)
+        first = sent.by_block(np.minimum.reduceat(sent.value("value0"), sent.starts))
         return pa.table({"block": rows.column("block"), "keys": rows.column("keys"),
-                         "value0": pa.array([pack(first[np.searchsorted(known, k)]) for k in sent], pa.binary())})
+                         "value0": pa.array(list(map(pack, first)), pa.binary())})
 
     return (blocks.groupBy("block").cogroup(shared.groupBy("block"))
             .applyInArrow(send, "part int, block int, keys binary, value0 binary")
@@ -124,11 +114,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     no words. Rows with one id don't remove each other's words; rows without
     an id come after all others and keep a null id.
     """
-    if rounds_for(window) < 1:
-        raise ValueError("a window needs five words or more")
     n = block_count(docs)
     blocks = in_blocks(docs, n)
-    shared = stored(repeated_keys(blocks, n, lambda hashes, bounds: symbols(hashes, bounds, window)), "shared-symbols")
+    shared = stored(repeated_keys(blocks, n, lambda hashes, bounds: phrases(hashes, bounds, window)), "shared-phrases")
     firsts = stored(first_documents(blocks, shared, n, window), "first-documents")
 
     def clean(texts: pa.Table, answers: pa.Table) -> pa.Table:
