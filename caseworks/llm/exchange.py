@@ -36,6 +36,12 @@ def unpack(data: bytes, rising: bool = False) -> np.ndarray:
     return np.cumsum(values, dtype=np.uint64) if rising else values
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Each value once, sorted."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def block_count(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return 1 + int(total) // block_bytes

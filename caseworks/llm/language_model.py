@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseworks.llm.exchange import (NO_ID, Gathered, block_count, dealt, in_blocks, pack, united, unpack,
+from caseworks.llm.exchange import (NO_ID, Gathered, block_count, dealt, distinct, in_blocks, pack, united, unpack,
                                     word_blocks)
 from caseworks.llm.storage import stored, table
 
@@ -253,12 +253,14 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, n_blocks: int) -> Da
         return tokens, bounds, before, own, pair_keys(before, own)
 
     def send(key: tuple, texts: pa.Table) -> pa.Table:
-        keys = []
+        pairs, words = [], []
         for _, hashes, bounds in word_blocks(texts, lower=True):
-            tokens, _, _, own, pairs = looked_up(hashes, bounds)
-            keys += [np.unique(pairs), np.unique(tokens[own == 0])]
-        keys = np.unique(np.concatenate(keys))
-        return dealt(key[0].as_py(), n_blocks, keys, np.zeros(len(keys), np.int64))
+            tokens, _, _, own, pair = looked_up(hashes, bounds)
+            pairs.append(distinct(pair))
+            words.append(distinct(tokens[own == 0]))
+        # Apart, the keys of pairs lie in small steps and compress well.
+        return pa.concat_tables(dealt(key[0].as_py(), n_blocks, keys, np.zeros(len(keys), np.int64))
+                                for keys in (distinct(np.concatenate(pairs)), distinct(np.concatenate(words))))
 
     def answer(rows: pa.Table) -> pa.Table:
         sent = Gathered(rows)
