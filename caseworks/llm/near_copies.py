@@ -1,7 +1,8 @@
 """Groups of near copies: a Jaccard join on word shingles with grouped prefixes.
 
-Two texts are linked when their sets of shingles are similar enough. Ordered by
-rarity, such sets share one of their first shingles, their prefix. Documents of
+Two texts are linked when their sets of shingles are similar enough. In a common
+order such sets share one of their first shingles, their prefix. Shingles with a
+rare word come first: no shingle is more frequent than its rarest word. Documents of
 one size and prefix form a group, and only groups look for common shingles.
 Size and place of a common shingle rule out most pairs; the rest are verified on
 the whole texts.
@@ -27,39 +28,40 @@ from caseworks.llm.words import _mix, ngram_hashes, windows_inside
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-# Shingles are counted in a sketch of this many cells, whatever the size of the corpus.
+# Words are counted in a sketch of this many cells, whatever the size of the corpus.
 CELLS = 1 << 20
 _CELL_SHIFT = np.uint64(44)
 _PIECES = 64
 
 
-def shingle_sets(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text as (hash, text), by text and hash.
+def shingle_sets(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each text as (hash, text, position of a word they start at), by text and hash.
 
     A text of fewer words than a shingle has one shingle of all its words.
     """
     at = windows_inside(bounds, SHINGLE_WORDS)
-    keys, text = [ngram_hashes(hashes, SHINGLE_WORDS)[at]], [np.searchsorted(bounds, at, side="right") - 1]
+    keys, text, at = [ngram_hashes(hashes, SHINGLE_WORDS)[at]], [np.searchsorted(bounds, at, side="right") - 1], [at]
     sizes = np.diff(bounds)
     for n in range(1, SHINGLE_WORDS):
         short = np.flatnonzero(sizes == n)
         if len(short):
             keys.append(ngram_hashes(hashes, n)[bounds[short]])
             text.append(short)
-    keys, text = np.concatenate(keys), np.concatenate(text)
+            at.append(bounds[short])
+    keys, text, at = np.concatenate(keys), np.concatenate(text), np.concatenate(at)
     order = np.lexsort((keys, text))
-    keys, text = keys[order], text[order]
+    keys, text, at = keys[order], text[order], at[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))[:len(keys)]
-    return keys[new], text[new]
+    return keys[new], text[new], at[new]
 
 
-def frequent_cells(docs: DataFrame) -> np.ndarray:
-    """For each cell of the sketch, how often its shingles occur if that is above chance, else 0."""
+def word_counts(docs: DataFrame) -> np.ndarray:
+    """How often the words of each cell of the sketch occur in the corpus."""
     def count(batches) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
         for batch in batches:
-            for _, hashes, bounds in word_blocks(pa.Table.from_batches([batch]), lower=True):
-                cells += np.bincount((shingle_sets(hashes, bounds)[0] >> _CELL_SHIFT).astype(np.int64), minlength=CELLS)
+            for _, hashes, _ in word_blocks(pa.Table.from_batches([batch]), lower=True):
+                cells += np.bincount((hashes >> _CELL_SHIFT).astype(np.int64), minlength=CELLS)
         yield pa.RecordBatch.from_pydict({"piece": np.arange(_PIECES, dtype=np.int32),
                                           "counts": [pack(c) for c in np.split(cells, _PIECES)]})
 
@@ -71,11 +73,18 @@ def frequent_cells(docs: DataFrame) -> np.ndarray:
     partial = (docs.select("doc_id", "text").mapInArrow(count, schema)
                .groupBy("piece", (F.spark_partition_id() % 64).alias("share")).applyInArrow(add, schema))
     pieces = {r["piece"]: unpack(r["counts"]) for r in partial.groupBy("piece").applyInArrow(add, schema).collect()}
-    if not pieces:
-        return np.zeros(CELLS, np.uint32)
-    cells = np.concatenate([pieces[p] for p in range(_PIECES)]).astype(np.float64)
-    usual = np.median(cells)
-    return np.where(cells > usual + 6 * np.sqrt(usual) + 8, np.minimum(cells, 2**32 - 1), 0).astype(np.uint32)
+    return np.concatenate([pieces.get(p, np.zeros(CELLS // _PIECES, np.uint64)) for p in range(_PIECES)])
+
+
+def rarest_word(hashes: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Count of the rarest word in the shingle that starts at each word."""
+    own = counts[hashes >> _CELL_SHIFT]
+    end = np.repeat(bounds[1:], np.diff(bounds))
+    least = own.copy()
+    for k in range(1, SHINGLE_WORDS):
+        inside = np.flatnonzero(np.arange(len(own) - k) + k < end[:len(own) - k]) if len(own) > k else []
+        least[inside] = np.minimum(least[inside], own[k:][inside])
+    return least
 
 
 def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -83,15 +92,15 @@ def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.diff(np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))[edges]).view(np.int64)
 
 
-def signatures(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
+def signatures(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """(doc_id, n, set1, set2, prefix_key, prefix): size and fingerprints of each set of shingles, and its rarest ones."""
     def run(batches):
         for batch in batches:
             for ids, hashes, bounds in word_blocks(pa.Table.from_batches([batch]), lower=True):
-                keys, text = shingle_sets(hashes, bounds)
+                keys, text, at = shingle_sets(hashes, bounds)
                 n = np.bincount(text, minlength=len(ids))
                 edges = np.append(0, np.cumsum(n))
-                order = np.lexsort((keys, frequent[keys >> _CELL_SHIFT], text))
+                order = np.lexsort((keys, rarest_word(hashes, bounds, counts)[at], text))
                 keys = keys[order]
                 length = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
                 place = np.arange(len(keys)) - edges[text]
@@ -157,7 +166,7 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 for column in ("text_a", "text_b"):
                     one = pa.table({"doc_id": part.column("a"), "text": part.column(column)})
                     for _, hashes, bounds in word_blocks(one, lower=True):
-                        keys, text = shingle_sets(hashes, bounds)
+                        keys, text, _ = shingle_sets(hashes, bounds)
                         sets += np.split(keys, np.searchsorted(text, np.arange(1, len(bounds) - 1)))
                 for k in range(part.num_rows):
                     a, b = sets[k], sets[k + part.num_rows]
@@ -244,7 +253,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     all their links, and so do all rows without an id, which come last.
     """
     texts = in_blocks(docs, 1).drop("block")
-    signed = stored(signatures(texts, frequent_cells(texts), percent), "signatures")
+    signed = stored(signatures(texts, word_counts(texts), percent), "signatures")
     one_set = ["n", "set1", "set2"]
     sets = stored(signed.where("n > 0").groupBy(*one_set).agg(
         F.min("doc_id").alias("id"), F.first("prefix_key").alias("prefix_key")), "sets")
