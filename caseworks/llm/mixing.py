@@ -101,6 +101,17 @@ def mix_plan(docs: DataFrame) -> DataFrame:
     return sample_to_targets(sizes, source_targets(sizes), F.log2(F.col("size") + 2))
 
 
+def mixed(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes, with how many of their words it takes in all (mix_words).
+
+    More words than a document has mean repeats. Rows that share an id, or have
+    none, are taken alike.
+    """
+    taken = (mix_plan(docs).groupBy(F.col("doc_id").alias("mix_id")).agg(F.max("taken").alias("mix_words"))
+             .where("mix_words > 0"))
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("mix_id"))).drop("mix_id")
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     return mix_plan(table(spark, data_dir, "documents")).drop("source")

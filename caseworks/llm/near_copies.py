@@ -116,7 +116,11 @@ def signatures(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
 
 
 def buckets(signed: DataFrame, sets: DataFrame, n_parts: int) -> DataFrame:
-    """(shingle, id, n, place) of the sets that have a prefix shingle in common with another one."""
+    """Sets that have prefix shingles in common with others: (shingle, id, n, place, shared, degree).
+
+    ``shared`` is how many prefix shingles the row stands for, ``degree`` the
+    part of a set's shingles that it has in common with others.
+    """
     groups = (signed.where("n > 0").groupBy("n", "prefix_key")
               .agg(F.min("doc_id").alias("first"), F.min_by("prefix", "doc_id").alias("prefix")))
 
@@ -142,17 +146,54 @@ def buckets(signed: DataFrame, sets: DataFrame, n_parts: int) -> DataFrame:
         send, "part int, block int, keys binary, value0 binary, value1 binary, value2 binary")
     common = sent.groupBy("part").applyInArrow(answer, "shingle long, prefix_key long, n long, place long")
     # Sets within one group share their whole prefix.
-    crowded = sets.groupBy("n", "prefix_key").count().where("count > 1")
-    inside = crowded.select(F.col("prefix_key").alias("shingle"), "prefix_key", "n", F.lit(0).cast("long").alias("place"))
-    return common.unionByName(inside).join(sets.select("n", "prefix_key", "id"), ["n", "prefix_key"]).select(
-        "shingle", "id", "n", "place")
+    crowded = sets.groupBy("n", "prefix_key").agg(F.count("*").alias("sets")).where("sets > 1")
+    inside = crowded.select(F.col("prefix_key").alias("shingle"), "prefix_key", "n", F.lit(0).cast("long").alias("place"),
+                            F.col("n").alias("shared"))
+    rows = (common.withColumn("shared", F.lit(1).cast("long")).unionByName(inside)
+            .join(sets.select("n", "prefix_key", "id"), ["n", "prefix_key"]))
+    rows = stored(rows.select("shingle", "id", "n", "place", "shared"), "buckets")
+    return rows.join(rows.groupBy("id").agg((F.sum("shared") / F.first("n")).alias("degree")), "id")
+
+
+def _pair() -> list[Column]:
+    return [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
+
+
+def alike_enough(percent: int, before: Column | int = 0) -> Column:
+    """Whether sets x and y can be similar enough that have this shingle and at most ``before`` earlier ones in common."""
+    rest = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    return (100 + percent) * (rest + before) >= percent * (F.col("x.n") + F.col("y.n"))
 
 
-def possible(a: str, b: str, percent: int) -> Column:
-    """Whether sets whose first common shingle is this one can be similar enough."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    rest = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
-    return (F.col(f"{a}.id") != F.col(f"{b}.id")) & ((100 + percent) * rest >= percent * (n + m))
+def led_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each bucket's leader with the members of other groups.
+
+    The leader has most in common with others, as a text has whose copies were
+    edited. It is sought outside the bucket's largest group.
+    """
+    leaders = (members.where("root <> main").groupBy("shingle")
+               .agg(F.max(F.struct("degree", (-F.col("id")).alias("order"), "id", "n", "place", "root")).alias("leader"))
+               .select("shingle", "leader.*"))
+    return (leaders.alias("x").join(members.alias("y"), "shingle")
+            .where((F.col("x.root") != F.col("y.root")) & alike_enough(percent))
+            .select(*_pair()).distinct())
+
+
+def open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that have enough prefix shingles in common.
+
+    If sets of n and m shingles are similar enough, all but the last
+    ceil(percent * max(n, m) / 100) - 1 of their common shingles lie in both prefixes.
+    """
+    n, m = F.col("x.n"), F.col("y.n")
+    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
+    least = (F.ceil(percent * (n + m) / (100 + percent) - 1e-6) - F.ceil(percent * F.greatest(n, m) / 100 - 1e-6) + 1)
+    return (members.where("root <> main").alias("x").join(members.alias("y"), "shingle")
+            .where((F.col("x.root") != F.col("y.root")) & once
+                   & alike_enough(percent, F.least("x.place", "y.place")))
+            .select(*_pair(), F.col("x.shared").alias("shared"), least.alias("least"), alike_enough(percent).alias("first"))
+            .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("least").alias("least"), F.max("first").alias("first"))
+            .where("first and shared >= least").select("a", "b"))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -216,7 +257,6 @@ def similar_groups(members: DataFrame, texts: DataFrame, percent: int) -> DataFr
     spark = members.sparkSession
     roots = spark.createDataFrame([], "id long, root long")
     tested = spark.createDataFrame([], "a long, b long")
-    pair = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
     found = []
     while True:
         placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -224,14 +264,9 @@ def similar_groups(members: DataFrame, texts: DataFrame, percent: int) -> DataFr
         largest = (placed.groupBy("shingle", "root").agg(F.count("*").alias("size")).groupBy("shingle")
                    .agg(F.max_by("root", "size").alias("main"), F.count("*").alias("groups")).where("groups > 1"))
         members = stored(placed.join(largest.drop("groups"), "shingle"), "buckets")
-        others = members.where("root <> main")
         # Leaders pay as long as they join many groups.
         last = bool(found) and found[-1] * 10 <= found[0]
-        if not last:
-            others = others.groupBy("shingle").agg(F.min(F.struct("id", "n", "place", "root")).alias("leader")).select(
-                "shingle", "leader.*")
-        pairs = (others.alias("x").join(members.alias("y"), "shingle")
-                 .where((F.col("x.root") != F.col("y.root")) & possible("x", "y", percent)).select(*pair).distinct())
+        pairs = (open_pairs if last else led_pairs)(members, percent)
         pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         links = stored(verified(pairs, texts, percent), "links")
         found.append(links.count())

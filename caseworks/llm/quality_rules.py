@@ -58,7 +58,7 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 3, F.lit(0)).otherwise(bind(windows, lambda w: covered(repeated(w))))
 
 
-def measured(docs: DataFrame) -> DataFrame:
+def measured(docs: DataFrame, *more: Column) -> DataFrame:
     """(doc_id, lang, counts of the text) for each document; a null text is empty."""
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, BLANK), lambda w: w != "")
@@ -75,7 +75,8 @@ def measured(docs: DataFrame) -> DataFrame:
             without("ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_capitals"),
             F.size(F.split(text, "\n")).cast("long").alias("n_lines"))
 
-    return docs.select("doc_id", "lang", bind(words, counts).alias("m")).select("doc_id", "lang", "m.*")
+    measures = docs.select("doc_id", "lang", bind(words, counts).alias("m"), *more)
+    return measures.select("doc_id", "lang", "m.*", *measures.columns[3:])
 
 
 def base_failed() -> Column:
@@ -175,6 +176,19 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judged(measures, stored(certified_cutoffs(measures, labels), "cutoffs"))
 
 
+def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass the rules, all columns as they are.
+
+    Rows that repeat an id are judged each by its own text.
+    """
+    measures = stored(measured(docs, F.xxhash64("text").alias("row_text")), "measures")
+    kept = (judged(measures, stored(certified_cutoffs(measures, labels), "cutoffs")).where("kept")
+            .select(F.col("doc_id").alias("row_id"), F.col("lang").alias("row_lang"), "row_text").distinct())
+    same = (F.col("doc_id").eqNullSafe(F.col("row_id")) & F.col("lang").eqNullSafe(F.col("row_lang"))
+            & (F.xxhash64("text") == F.col("row_text")))
+    return docs.join(kept, same, "left_semi")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents of the corpus pass the quality rules."""
     return judged_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")).select(
