@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def text_features(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """(text, feature) pairs, each once, by text; an empty text has none."""
     words = split_words(part.column("text"))
     n = part.num_rows
-    sizes = np.asarray(pa.compute.binary_length(part.column("text")).fill_null(0), np.int64)
+    sizes = np.asarray(pc.binary_length(part.column("text")).fill_null(0), np.int64)
     owner = np.repeat(np.arange(n), sizes)
     data = words.data.astype(np.uint32)
     flags = np.zeros(n * FEATURES, bool)

@@ -8,7 +8,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While intermediate tables are written, shuffle files go as soon as a query
+# ends, and batches for Python tasks are bounded in bytes, so that long texts
+# don't add up in a worker.
+_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+            "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,14 +31,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def released_shuffles(spark: SparkSession):
-    """Shuffle files of the queries run inside are removed as soon as each ends."""
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
+def writing_settings(spark: SparkSession):
+    """Settings of queries that write intermediate tables; earlier ones return afterwards."""
+    before = {key: spark.conf.get(key, None) for key in _WRITING}
+    for key, value in _WRITING.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -44,6 +50,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    with released_shuffles(spark):
+    with writing_settings(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are processed in slices of about this many bytes, which bounds the
 # working memory of a task (a longer single text is a slice of its own).
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _SEED = 20240517
@@ -82,7 +83,7 @@ def _powers(n: int, base: np.uint64) -> np.ndarray:
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Slices of a batch that hold about SLICE_BYTES of text each."""
-    sizes = np.asarray(pa.compute.binary_length(batch.column(column)).fill_null(0), np.int64)
+    sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), np.int64)
     group = np.cumsum(sizes) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(sizes)]
     for a, b in zip(cuts, cuts[1:]):
