@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caseworks.functions.text import to_number
+
 # City bounding box in decimal degrees (inclusive).
 LAT_MIN, LAT_MAX = 39.60, 39.92
 LON_MIN, LON_MAX = -105.12, -104.59
@@ -15,8 +17,8 @@ CELL_DEGREES = 0.005
 
 def to_finite_double(col: Column) -> Column:
     """Text as a double; non-numbers, NaN and infinities give null."""
-    d = col.try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    d = to_number(col)
+    return F.when(F.abs(d) != F.lit(float("inf")), d)
 
 
 def coordinate_reason(lat: Column, lon: Column) -> Column:

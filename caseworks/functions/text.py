@@ -23,9 +23,14 @@ def normalize_zip(col: Column) -> Column:
     return F.when((five != "") & (five != "00000"), five)
 
 
+def to_number(col: Column) -> Column:
+    """Decimal text as a double; anything else ('7d', '0x1p3', 'NaN') is null."""
+    return F.when(F.trim(col).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), col.try_cast("double"))
+
+
 def normalize_district(col: Column, upper: int) -> Column:
     """A whole number from 1 to ``upper`` as smallint, else null ('3.0' gives 3)."""
-    number = col.try_cast("double")
+    number = to_number(col)
     valid = number.between(1, upper) & ((number % F.lit(1.0)) == 0)
     return F.when(valid, number.cast("smallint"))
 

@@ -103,12 +103,6 @@ def drop_sparse_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.sparse_fill_rates(CaseData(spark, data_dir).raw)
 
 
-def clean_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned request table, one row per kept record."""
-    data = CaseData(spark, data_dir, materialize=False)
-    return cleaning.clean_requests(data.raw, data.lookups)
-
-
 def cleaning_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered audit log of how many rows each cleaning decision touched."""
     data = CaseData(spark, data_dir)

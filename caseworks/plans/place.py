@@ -41,16 +41,17 @@ class Places:
 
     @cached_property
     def placed(self) -> DataFrame:
-        """Cleaned requests with nbhd_id (null when unplaced); every request kept once.
+        """Cleaned requests with nbhd_id and neighborhood (null when unplaced); every request kept once.
 
         Materialised once per session and folder, like the cleaned table.
         """
-        return self.data.shared_table(
-            "placed", lambda: assign_areas(self.data.requests, self.data.neighborhoods))
+        names = self.data.neighborhoods.select("nbhd_id", F.col("nbhd_name").alias("neighborhood"))
+        return self.data.shared_table("placed", lambda: assign_areas(
+            self.data.requests, self.data.neighborhoods).join(names, "nbhd_id", "left"))
 
     @cached_property
     def top(self) -> DataFrame:
-        return top_field_types(self.data.field)
+        return self.data.shared_table("top_types", lambda: top_field_types(self.data.field))
 
     @property
     def wait_ranked(self) -> DataFrame:
@@ -62,9 +63,7 @@ class Places:
                              "hours_to_close", "wait_pct")
 
     def assignments(self) -> DataFrame:
-        names = self.data.neighborhoods.select("nbhd_id", F.col("nbhd_name").alias("neighborhood"))
-        return self.placed.select("request_id", "nbhd_id").join(
-            F.broadcast(names), "nbhd_id", "left").select("request_id", "nbhd_id", "neighborhood")
+        return self.placed.select("request_id", "nbhd_id", "neighborhood")
 
     def neighborhood_metrics(self) -> DataFrame:
         field = self.placed.filter(F.col("is_field_request") & F.col("nbhd_id").isNotNull())
@@ -92,7 +91,7 @@ class Places:
             F.count(F.lit(1)).alias("field_requests"))
         areas = self.data.neighborhoods.select("nbhd_id", F.col("nbhd_name").alias("neighborhood"),
                                                "population")
-        return counts.join(F.broadcast(areas), "nbhd_id", "inner").select(
+        return counts.join(areas, "nbhd_id", "inner").select(
             "nbhd_id", "neighborhood", "request_category", "field_requests",
             per_1k_per_year("field_requests").alias("per_1k_per_year"))
 

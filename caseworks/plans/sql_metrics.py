@@ -17,8 +17,6 @@ METRIC_SQL = {
     "agg_deflection_candidates": channel.DEFLECTION_CANDIDATES_SQL,
     "top_field_types": resolution.TOP_FIELD_TYPES_SQL,
     "type_benchmark": resolution.TYPE_BENCHMARK_SQL,
-    "agg_closure_integrity": resolution.CLOSURE_INTEGRITY_SQL,
-    "agg_type_year": resolution.TYPE_YEAR_SQL,
     "agg_agency_year": resolution.AGENCY_YEAR_SQL,
     "agg_percentiles_by_type_year": resolution.PERCENTILES_BY_TYPE_YEAR_SQL,
     "status_cross_counts": profile.STATUS_CROSS_COUNTS_SQL,

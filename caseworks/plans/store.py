@@ -47,17 +47,22 @@ METRIC_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def write_clean_table(raw: DataFrame, lookups, path: str) -> int:
+def write_clean_table(raw: DataFrame, lookups, path: str, keep_columns: list[str] | None = None) -> int:
     """Write the cleaned requests as Parquet partitioned by created_year (overwrite); row count."""
     obs = Observation("clean_rows")
-    table = cleaning.clean_requests(raw, lookups).observe(obs, F.count(F.lit(1)).alias("rows"))
+    table = cleaning.clean_requests(raw, lookups, keep_columns).observe(obs, F.count(F.lit(1)).alias("rows"))
     (table.write.mode("overwrite").option("compression", "zstd")
      .partitionBy("created_year").parquet(path))
     return int(obs.get["rows"])
 
 
+def read_clean_table(spark: SparkSession, like: DataFrame, path: str) -> DataFrame:
+    """A stored cleaned table with the column types of ``like``, the partition column's included."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def write_cleaning_log(raw: DataFrame, lookups, path: str) -> None:
-    cleaning.cleaning_log(raw, lookups).coalesce(1).write.mode("overwrite").json(path)
+    cleaning.cleaning_log(raw, lookups).repartition(1).write.mode("overwrite").json(path)
 
 
 def refresh_year(spark: SparkSession, raw: DataFrame, lookups, table_path: str,
@@ -75,7 +80,7 @@ def refresh_year(spark: SparkSession, raw: DataFrame, lookups, table_path: str,
     ordered = fresh.select(*[c for c in fresh.columns if c != "created_year"], "created_year")
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd").partitionBy("created_year").parquet(table_path))
-    return spark.read.parquet(table_path)
+    return read_clean_table(spark, ordered, table_path)
 
 
 def _run_dir(spark: SparkSession, kind: str) -> str:
@@ -85,7 +90,7 @@ def _run_dir(spark: SparkSession, kind: str) -> str:
 def write_csv(df: DataFrame, path: str) -> int:
     """Write one metric table as a single CSV file with header; returns its row count."""
     obs = Observation("rows")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("overwrite").option(
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(1).write.mode("overwrite").option(
         "header", True).csv(path)
     return int(obs.get["rows"])
 
@@ -120,7 +125,7 @@ def export_bi_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     doc = lines.agg(F.concat(F.lit('{"type":"FeatureCollection","features":[\n'),
                              F.array_join(F.collect_list("value"), ",\n"), F.lit("\n]}"))
                     .alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(geo_path)
+    doc.repartition(1).write.mode("overwrite").text(geo_path)
     extra.append(("neighborhoods_metrics_geojson", int(obs.get["rows"])))
     rows = [(r.table_name, r.path, r.rows) for r in manifest]
     rows += [(n, os.path.join(out_dir, n), c) for n, c in extra]
@@ -155,3 +160,16 @@ def refresh_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(_run_dir(spark, "refresh"), "requests")
     write_clean_table(data.raw, data.lookups, path)
     return refresh_year(spark, data.raw, data.lookups, path, DEFAULT_REFRESH_YEAR)
+
+
+def clean_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned table and, beside it, the cleaning log; the stored table.
+
+    Both are overwritten, so a rerun after a stop never appends.
+    """
+    out_dir = out_dir or _run_dir(spark, "clean")
+    data = CaseData(spark, data_dir)
+    path, keep = os.path.join(out_dir, "requests"), cleaning.kept_sparse_columns(data.raw)
+    write_clean_table(data.raw, data.lookups, path, keep)
+    write_cleaning_log(data.raw, data.lookups, os.path.join(out_dir, "cleaning_log"))
+    return read_clean_table(spark, cleaning.clean_requests(data.raw, data.lookups, keep), path)

@@ -10,8 +10,8 @@ Two chained streaming queries, each with its own checkpoint:
   the shuffle. Each micro-batch's first sightings are cleaned with the same
   column rules as the batch cleaning and written under ``batch_id=N``;
   records whose created time does not parse go to a quarantine folder the
-  same way. A replayed batch overwrites its own folder, so a restart after a
-  stop neither loses nor doubles rows.
+  same way. A replayed batch leaves a finished folder as it is, so a restart
+  after a stop neither loses nor doubles rows.
 * ``start_daily_intake`` reads the cleaned folder as a stream and keeps
   per-(created_date, request_category) totals in an update-mode
   aggregation. Every micro-batch writes the new totals of the days it
@@ -69,8 +69,19 @@ def first_sightings(raw: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _write_once(df: DataFrame, path: str) -> None:
+    """Write a batch's folder unless an earlier attempt has finished it.
+
+    A replayed batch has the same rows. Written again they would lie in files
+    with new names, which a stream over the folder would count once more.
+    """
+    context = df.sparkSession.sparkContext
+    done = context._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    if not done.getFileSystem(context._jsc.hadoopConfiguration()).exists(done):
+        df.write.mode("overwrite").parquet(path)
+    else:
+        # Read all the same, as Spark wants each batch's state complete.
+        df.write.format("noop").mode("overwrite").save()
 
 
 def clean_batch(updates: DataFrame, src: list[str], lookups: Lookups) -> DataFrame:
@@ -98,15 +109,15 @@ def start_clean_intake(raw: DataFrame, lookups: Lookups, out_dir: str, checkpoin
         try:
             cleaned = clean_batch(updates, src, lookups).persist()
             try:
-                _overwrite(cleaned.filter("created_ok").select(*INTAKE_COLUMNS),
+                _write_once(cleaned.filter("created_ok").select(*INTAKE_COLUMNS),
                            os.path.join(out_dir, "requests", f"batch_id={batch_id}"))
-                _overwrite(cleaned.filter(~F.col("created_ok")).drop("created_ok"),
+                _write_once(cleaned.filter(~F.col("created_ok")).drop("created_ok"),
                            os.path.join(out_dir, "quarantine", f"batch_id={batch_id}"))
             finally:
                 cleaned.unpersist()
             moved = updates.filter((F.col("_first_from") == F.col("_seen_last"))
                                    & (F.col("_seen_first") < F.col("_seen_last")))
-            _overwrite(cleaning.records_from_keys(moved, src).select("file_year", "row_pos"),
+            _write_once(cleaning.records_from_keys(moved, src).select("file_year", "row_pos"),
                        os.path.join(out_dir, "reordered", f"batch_id={batch_id}"))
         finally:
             updates.unpersist()
@@ -153,12 +164,11 @@ def start_daily_intake(cleaned: DataFrame, out_dir: str, checkpoint: str,
     """Keep running daily counts over a stream of cleaned requests.
 
     Each micro-batch writes the new totals of the days it touched to
-    ``out_dir/updates/batch_id=N`` (overwrite, so a replay writes the same
-    rows); ``read_daily_intake`` takes the latest version of every day.
+    ``out_dir/updates/batch_id=N`` (once, however often it is replayed); ``read_daily_intake`` takes the latest version of every day.
     """
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        _overwrite(updates, os.path.join(out_dir, "updates", f"batch_id={batch_id}"))
+        _write_once(updates, os.path.join(out_dir, "updates", f"batch_id={batch_id}"))
 
     writer = (daily_totals(cleaned).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)

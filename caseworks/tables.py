@@ -78,8 +78,5 @@ class Lookups:
         def read(name: str) -> DataFrame:
             return read_table(spark, data_dir, name)
 
-        targets = None
-        if os.path.exists(os.path.join(data_dir, "published_targets.parquet")):
-            targets = read("published_targets")
-        return cls.from_frames(read("status_labels"), read("label_renames"),
-                               read("category_rules"), read("agency_fallback"), targets)
+        return cls.from_frames(read("status_labels"), read("label_renames"), read("category_rules"),
+                               read("agency_fallback"), read("published_targets"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_frames, duck_connection
 from caseworks import sql_statements
 from caseworks.operators import cleaning
-from caseworks.plans import cleaning_jobs
+from caseworks.plans import cleaning_jobs, store
 from caseworks.tables import Lookups, read_table
 
 
@@ -41,8 +43,16 @@ def test_exact_repeats_keep_first_copy(spark, request, folder):
 
 
 def test_cleaning_log_counts_add_up(spark, odd_dir):
-    log = cleaning_jobs.cleaning_log_job(spark, odd_dir).collect()
-    assert len(log) > 0
+    log = {r.step: r.rows for r in cleaning_jobs.cleaning_log_job(spark, odd_dir).collect()}
     raw_rows = read_table(spark, odd_dir, "raw_requests").count()
-    clean_rows = cleaning_jobs.clean_requests_job(spark, odd_dir).count()
-    assert clean_rows <= raw_rows
+    assert log["load"] == raw_rows
+    assert log["write"] == raw_rows - log["drop_exact_duplicates"] - log["drop_unparseable_created"]
+
+
+def test_clean_job_stores_table_and_log(spark, odd_dir, scratch):
+    for _ in range(2):
+        table = store.clean_requests_job(spark, odd_dir, scratch)
+    log = {r.step: r.rows for r in spark.read.json(f"{scratch}/cleaning_log").collect()}
+    assert table.count() == log["write"]
+    assert dict(table.dtypes)["created_year"] == "smallint"
+    assert "created_year=2025" in os.listdir(f"{scratch}/requests")

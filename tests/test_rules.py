@@ -30,9 +30,9 @@ def test_normalize_zip(spark):
 
 
 def test_normalize_district(spark):
-    got = one_column(spark, ["3.0", "12", "0", "x", "2.5", "11", None, "-1"],
+    got = one_column(spark, ["3.0", "12", "0", "x", "2.5", "11", None, "-1", "7d", "0x1p3"],
                      lambda c: normalize_district(c, 11))
-    assert got == [3, None, None, None, None, 11, None, None]
+    assert got == [3, None, None, None, None, 11, None, None, None, None]
 
 
 def test_yes_no(spark):
@@ -66,11 +66,11 @@ def test_hours_and_month(spark):
 
 def test_coordinates(spark):
     rows = [("39.7", "-104.9"), ("0", "-104.9"), ("39.7", "39.7"), ("41.0", "-104.9"),
-            ("NaN", "-104.9"), ("x", "y"), (None, "-104.9"), ("39.60", "-105.12")]
+            ("NaN", "-104.9"), ("x", "y"), (None, "-104.9"), ("39.60", "-105.12"), ("39.7f", "-104.9")]
     df = spark.createDataFrame(rows, "lat string, lon string")
     got = [r[0] for r in df.select(coordinate_reason(to_finite_double(F.col("lat")),
                                                      to_finite_double(F.col("lon")))).collect()]
-    assert got == ["ok", "missing", "copy", "outside", "missing", "missing", "missing", "ok"]
+    assert got == ["ok", "missing", "copy", "outside", "missing", "missing", "missing", "ok", "missing"]
 
 
 def test_grid_cell(spark):
