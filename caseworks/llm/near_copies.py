@@ -32,6 +32,8 @@ PERCENT = 80
 CELLS = 1 << 20
 _CELL_SHIFT = np.uint64(44)
 _PIECES = 64
+# 64-bit numbers of a set's parities, which bound how many shingles two sets don't share.
+PARITY_LONGS = 16
 
 
 def shingle_sets(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,8 +94,20 @@ def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.diff(np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))[edges]).view(np.int64)
 
 
+def parities(keys: np.ndarray, text: np.ndarray, n_texts: int) -> pa.ListArray:
+    """For each text, the cells of a small bit table that an odd number of its shingles fall into.
+
+    Each shingle that only one of two sets has flips one cell, so the tables of
+    two sets differ in no more cells than the sets in shingles.
+    """
+    bits = np.zeros((n_texts, PARITY_LONGS), np.uint64)
+    cell = _mix(keys + np.uint64(3))
+    np.bitwise_xor.at(bits, (text, (cell >> np.uint64(6)) % np.uint64(PARITY_LONGS)), np.uint64(1) << (cell & np.uint64(63)))
+    return pa.ListArray.from_arrays(np.arange(n_texts + 1, dtype=np.int32) * PARITY_LONGS, bits.ravel().view(np.int64))
+
+
 def signatures(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """(doc_id, n, set1, set2, prefix_key, prefix): size and fingerprints of each set of shingles, and its rarest ones."""
+    """(doc_id, n, set1, set2, parity, prefix_key, prefix): size and fingerprints of each set of shingles, and its rarest ones."""
     def run(batches):
         for batch in batches:
             for ids, hashes, bounds in word_blocks(pa.Table.from_batches([batch]), lower=True):
@@ -108,11 +122,12 @@ def signatures(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": ids, "n": n, "set1": _sums(_mix(keys + np.uint64(1)), edges),
                     "set2": _sums(_mix(keys + np.uint64(2)), edges),
+                    "parity": parities(keys, text, len(ids)),
                     "prefix_key": _sums(np.where(inside, _mix(keys + place.astype(np.uint64)), np.uint64(0)), edges),
                     "prefix": pa.array([keys[a:a + k].tobytes() for a, k in zip(edges, length)], pa.binary())})
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n long, set1 long, set2 long, prefix_key long, prefix binary")
+        run, "doc_id long, n long, set1 long, set2 long, parity array<long>, prefix_key long, prefix binary")
 
 
 def buckets(signed: DataFrame, sets: DataFrame, n_parts: int) -> DataFrame:
@@ -183,14 +198,18 @@ def open_pairs(members: DataFrame, percent: int) -> DataFrame:
     """All pairs of different groups that have enough prefix shingles in common.
 
     If sets of n and m shingles are similar enough, all but the last
-    ceil(percent * max(n, m) / 100) - 1 of their common shingles lie in both prefixes.
+    ceil(percent * max(n, m) / 100) - 1 of their common shingles lie in both prefixes,
+    and few of their parities differ.
     """
     n, m = F.col("x.n"), F.col("y.n")
+    differing = F.aggregate(F.zip_with("x.parity", "y.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                            F.lit(0), lambda total, one: total + one)
     once = (F.col("y.root") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
     least = (F.ceil(percent * (n + m) / (100 + percent) - 1e-6) - F.ceil(percent * F.greatest(n, m) / 100 - 1e-6) + 1)
     return (members.where("root <> main").alias("x").join(members.alias("y"), "shingle")
             .where((F.col("x.root") != F.col("y.root")) & once
-                   & alike_enough(percent, F.least("x.place", "y.place")))
+                   & alike_enough(percent, F.least("x.place", "y.place"))
+                   & ((100 + percent) * differing <= (100 - percent) * (n + m)))
             .select(*_pair(), F.col("x.shared").alias("shared"), least.alias("least"), alike_enough(percent).alias("first"))
             .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("least").alias("least"), F.max("first").alias("first"))
             .where("first and shared >= least").select("a", "b"))
@@ -252,7 +271,7 @@ def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     return stored(moved.unionByName(fresh), "roots")
 
 
-def similar_groups(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def similar_groups(members: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(id, root) of the sets that are linked with another one; ``members`` are the buckets."""
     spark = members.sparkSession
     roots = spark.createDataFrame([], "id long, root long")
@@ -266,7 +285,8 @@ def similar_groups(members: DataFrame, texts: DataFrame, percent: int) -> DataFr
         members = stored(placed.join(largest.drop("groups"), "shingle"), "buckets")
         # Leaders pay as long as they join many groups.
         last = bool(found) and found[-1] * 10 <= found[0]
-        pairs = (open_pairs if last else led_pairs)(members, percent)
+        pairs = (open_pairs(members.join(sets.select("id", "parity"), "id"), percent) if last
+                 else led_pairs(members, percent))
         pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         links = stored(verified(pairs, texts, percent), "links")
         found.append(links.count())
@@ -291,9 +311,9 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     signed = stored(signatures(texts, word_counts(texts), percent), "signatures")
     one_set = ["n", "set1", "set2"]
     sets = stored(signed.where("n > 0").groupBy(*one_set).agg(
-        F.min("doc_id").alias("id"), F.first("prefix_key").alias("prefix_key")), "sets")
+        F.min("doc_id").alias("id"), F.first("prefix_key").alias("prefix_key"), F.first("parity").alias("parity")), "sets")
     members = stored(buckets(signed, sets, block_count(docs)), "buckets")
-    roots = similar_groups(members, texts, percent)
+    roots = similar_groups(members, sets, texts, percent)
     component = sets.join(roots, "id", "left").select(*one_set, F.coalesce("root", "id").alias("component_id"))
     own = lambda c: F.nullif(c, F.lit(NO_ID))
     return signed.join(component, one_set, "left").select(
