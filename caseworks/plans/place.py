@@ -95,6 +95,27 @@ class Places:
             "nbhd_id", "neighborhood", "request_category", "field_requests",
             per_1k_per_year("field_requests").alias("per_1k_per_year"))
 
+    def neighborhood_years(self, area_population: DataFrame) -> DataFrame:
+        """Field volume, rate per thousand residents and wait index of every area in every year.
+
+        The years are those with any request; areas without one keep their row.
+        """
+        key = ["nbhd_id", "year"]
+        years = self.placed.select(F.array_sort(F.collect_set("created_year"))).scalar()
+        areas = self.data.neighborhoods.select(
+            "nbhd_id", F.explode(years).alias("year"), F.col("nbhd_name").alias("neighborhood"),
+            F.col("population").alias("census"))
+        volume = self.placed.where("is_field_request and nbhd_id is not null").groupBy(
+            "nbhd_id", F.col("created_year").alias("year")).agg(F.count("*").alias("field_requests"))
+        waits = self.wait_ranked.where("nbhd_id is not null").groupBy(*key).agg(
+            F.count("*").alias("ranked_requests"), F.avg("wait_pct").alias("wait_index"))
+        people = F.coalesce("population", "census").cast("int")
+        return (areas.join(area_population, key, "left").join(volume, key, "left").join(waits, key, "left")
+                .fillna(0, ["field_requests", "ranked_requests"]).withColumn("population", people)
+                .select(F.col("nbhd_id").cast("int"), "year", "neighborhood", "population", "field_requests",
+                        per_1k_per_year("field_requests", years=1).alias("field_requests_per_1k"),
+                        "ranked_requests", "wait_index"))
+
     def council_districts(self) -> DataFrame:
         ranked = self.wait_ranked.filter(F.col("council_district").isNotNull())
         agg = ranked.groupBy("council_district").agg(
@@ -190,6 +211,12 @@ def agg_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     return Places(spark, data_dir).neighborhood_metrics()
 
 
+def agg_neighborhood_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and year: field volume, rate per thousand residents and wait index."""
+    places = Places(spark, data_dir)
+    return places.neighborhood_years(places.data.table("area_population"))
+
+
 def agg_neighborhood_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field requests per area and category with the yearly rate per thousand residents."""
     return Places(spark, data_dir).neighborhood_category()
