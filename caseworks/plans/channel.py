@@ -9,7 +9,7 @@ from caseworks.functions import labels
 from caseworks.operators.ranking import count_where, exact_quantiles, most_frequent, share
 from caseworks.plans.context import CaseData
 from caseworks.plans.demand import HANDLED_ON_CONTACT_HOURS, share_of_group
-from caseworks.plans.resolution import of_top_types, top_field_types
+from caseworks.plans.resolution import of_top_types, shared_top_types
 
 MIN_CLOSED_PER_CHANNEL = 500
 DEFLECTION_TOP_K = 20
@@ -100,13 +100,13 @@ def agg_channel_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_type_channel_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """App and phone shares of field requests per top type and year."""
     data = CaseData(spark, data_dir)
-    return type_channel_year(data.field, top_field_types(data.field))
+    return type_channel_year(data.field, shared_top_types(data))
 
 
 def agg_channel_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median close time of app versus phone field requests per top type."""
     data = CaseData(spark, data_dir)
-    return channel_speed(data.field_closed, top_field_types(data.field))
+    return channel_speed(data.field_closed, shared_top_types(data))
 
 
 def agg_deflection_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from caseworks.functions.timestamps import hours_between, month_start
 from caseworks.operators import cleaning
 from caseworks.plans.context import CaseData
 from caseworks.plans.resolution import (GAP_OPEN_SHARE, GAP_TOP_DAY_SHARE, SLOW_HOURS, of_top_types,
-                                        top_field_types)
+                                        shared_top_types)
 from caseworks.tables import spread_scan
 
 REPEAT_DAYS = 30
@@ -128,10 +128,6 @@ def type_year_survival(requests: DataFrame, top: DataFrame) -> DataFrame:
         .alias("share_open_after_30d"))
 
 
-def _top_types(data: CaseData) -> DataFrame:
-    return data.shared_table("top_types", lambda: top_field_types(data.field))
-
-
 def agg_repeat_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses with repeated field requests of one type within 30 days."""
     data = CaseData(spark, data_dir)
@@ -143,7 +139,7 @@ def agg_repeat_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_type_month_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly open share and batch-closure days per top type."""
     data = CaseData(spark, data_dir)
-    return type_month_integrity(data.field, _top_types(data))
+    return type_month_integrity(data.field, shared_top_types(data))
 
 
 def agg_backlog_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,4 +150,4 @@ def agg_backlog_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_type_year_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time to close per top type and year with open requests counted as still waiting."""
     data = CaseData(spark, data_dir)
-    return type_year_survival(data.requests, _top_types(data))
+    return type_year_survival(data.requests, shared_top_types(data))

@@ -9,71 +9,72 @@ from caseworks.functions import labels
 from caseworks.plans.channel import channel_speed, channel_year, deflection_candidates
 from caseworks.plans.demand import yearly_volumes
 from caseworks.plans.place import MIN_RANKED_REQUESTS, Places
-from caseworks.plans.resolution import (BASE_YEAR, closure_integrity, top_field_types,
-                                        type_benchmark, type_year)
+from caseworks.plans.resolution import BASE_YEAR, agg_type_year, closure_integrity
 
 LATEST_YEAR = 2025
 MIDDLE_YEAR = 2022
 
 
-def _scalar(df: DataFrame, expr: Column) -> Column:
-    return df.select(expr.cast("double")).scalar()
+def _numbers(df: DataFrame, **numbers: Column) -> Column:
+    """Named aggregates of ``df`` as one struct, so that each table is computed once."""
+    return df.select(F.struct(*[n.cast("double").alias(name) for name, n in numbers.items()])).scalar()
 
 
 def kpi_summary(places: Places) -> DataFrame:
     """Fifteen headline metrics (metric_no, metric, value, unit, note) in long form."""
-    data = places.data
-    yearly = yearly_volumes(data.requests)
-    channels = channel_year(data.requests)
-    top = top_field_types(data.field)
-    speed = channel_speed(data.field_closed, top)
-    integrity = closure_integrity(data.field, top)
-    deflect = deflection_candidates(data.requests)
+    data, top = places.data, places.top
     areas = places.neighborhood_metrics().filter(F.col("ranked_requests") >= MIN_RANKED_REQUESTS)
-    districts = places.council_districts()
 
-    def lfl(year: int) -> Column:
-        return _scalar(yearly.filter(F.col("year") == year), F.sum("field_requests_like_for_like"))
+    def like_for_like(year: int) -> Column:
+        return F.sum(F.when(F.col("year") == year, F.col("field_requests_like_for_like")))
 
     def app_share(year: int) -> Column:
-        return _scalar(channels.filter((F.col("year") == year)
-                                       & (F.col("channel") == labels.CHANNEL_APP)),
-                       F.max("share_of_field"))
-
-    contacts = _scalar(yearly, F.sum("contacts"))
-    field = _scalar(yearly, F.sum("field_requests"))
-    handled = _scalar(yearly, F.sum("handled_on_contact"))
+        return F.max(F.when((F.col("year") == year) & (F.col("channel") == labels.CHANNEL_APP), F.col("share_of_field")))
+
+    wait_range = {"lowest": F.min("wait_index"), "highest": F.max("wait_index")}
+    tables = {
+        "volumes": _numbers(yearly_volumes(data.requests), contacts=F.sum("contacts"), field=F.sum("field_requests"),
+                            handled=F.sum("handled_on_contact"), base=like_for_like(BASE_YEAR), latest=like_for_like(LATEST_YEAR)),
+        "app": _numbers(channel_year(data.requests), base=app_share(BASE_YEAR), middle=app_share(MIDDLE_YEAR),
+                        latest=app_share(LATEST_YEAR)),
+        "speed": _numbers(channel_speed(data.field_closed, top), slower=F.count_if(F.col("app_minus_phone_hours") > 0)),
+        "records": _numbers(closure_integrity(data.field, top), gaps=F.count_if(F.col("record_gap"))),
+        "deflection": _numbers(deflection_candidates(data.requests), share=F.sum("share_of_all_phone_contacts")),
+        "areas": _numbers(areas, **wait_range),
+        "districts": _numbers(places.council_districts(), **wait_range),
+    }
+    contacts, field = F.col("volumes.contacts"), F.col("volumes.field")
     metrics = [
         ("total contacts", contacts, "count", "all cleaned requests, every year"),
         ("total field requests", field, "count", "located and answered, resolved or open"),
-        ("field share of contacts", field / contacts, "share", "field requests / contacts"),
-        ("share handled within 15 minutes", handled / contacts, "share",
+        ("field share of contacts", F.try_divide(field, contacts), "share", "field requests / contacts"),
+        ("share handled within 15 minutes", F.try_divide(F.col("volumes.handled"), contacts), "share",
          "closed within 15 minutes / contacts"),
-        ("like-for-like field change 2019 to 2025", lfl(LATEST_YEAR) / lfl(BASE_YEAR) - 1, "change",
+        ("like-for-like field change 2019 to 2025", F.try_divide("volumes.latest", "volumes.base") - 1, "change",
          "field requests without solid-waste types, 2025 over 2019"),
-        ("app share of field requests 2019", app_share(BASE_YEAR), "share", "channel App (PocketGov)"),
-        ("app share of field requests 2022", app_share(MIDDLE_YEAR), "share", "channel App (PocketGov)"),
-        ("app share of field requests 2025", app_share(LATEST_YEAR), "share", "channel App (PocketGov)"),
-        ("top types slower by app", _scalar(speed, F.count_if(F.col("app_minus_phone_hours") > 0)),
+        ("app share of field requests 2019", F.col("app.base"), "share", "channel App (PocketGov)"),
+        ("app share of field requests 2022", F.col("app.middle"), "share", "channel App (PocketGov)"),
+        ("app share of field requests 2025", F.col("app.latest"), "share", "channel App (PocketGov)"),
+        ("top types slower by app", F.col("speed.slower"),
          "count", "top types whose app median exceeds the phone median"),
-        ("type-years with record gap", _scalar(integrity, F.count_if(F.col("record_gap"))), "count",
+        ("type-years with record gap", F.col("records.gaps"), "count",
          "open share over 20% or a quarter of closures on one day"),
-        ("top-20 deflection share", _scalar(deflect, F.sum("share_of_all_phone_contacts")), "share",
+        ("top-20 deflection share", F.col("deflection.share"), "share",
          "phone contacts answered on the spot without a place, top 20 types"),
-        ("lowest area wait index", _scalar(areas, F.min("wait_index")), "index",
+        ("lowest area wait index", F.col("areas.lowest"), "index",
          "areas with at least 500 ranked requests"),
-        ("highest area wait index", _scalar(areas, F.max("wait_index")), "index",
+        ("highest area wait index", F.col("areas.highest"), "index",
          "areas with at least 500 ranked requests"),
-        ("lowest district wait index", _scalar(districts, F.min("wait_index")), "index",
+        ("lowest district wait index", F.col("districts.lowest"), "index",
          "council districts"),
-        ("highest district wait index", _scalar(districts, F.max("wait_index")), "index",
+        ("highest district wait index", F.col("districts.highest"), "index",
          "council districts"),
     ]
     rows = [F.struct(F.lit(i + 1).alias("metric_no"), F.lit(m).alias("metric"),
                      v.alias("value"),
                      F.lit(u).alias("unit"), F.lit(n).alias("note"))
             for i, (m, v, u, n) in enumerate(metrics)]
-    return data.spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return data.spark.range(1).select(*[t.alias(name) for name, t in tables.items()]).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def display_value(kpis: DataFrame) -> DataFrame:
@@ -106,8 +107,4 @@ def kpi_display_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-benchmark percent or 'gap' for each top type and year."""
-    data = Places(spark, data_dir).data
-    top = top_field_types(data.field)
-    typed = type_year(data.field, top, type_benchmark(data.field_closed, top),
-                      closure_integrity(data.field, top))
-    return benchmark_label(typed)
+    return benchmark_label(agg_type_year(spark, data_dir))

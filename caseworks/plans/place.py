@@ -12,7 +12,7 @@ from caseworks.operators.ranking import (count_where, exact_quantiles, most_freq
                                         wait_percentiles)
 from caseworks.operators.spatial import assign_areas
 from caseworks.plans.context import CaseData
-from caseworks.plans.resolution import of_top_types, top_field_types
+from caseworks.plans.resolution import of_top_types, shared_top_types
 from caseworks.sources.neighborhoods import exterior_vertices, load_neighborhoods
 
 YEARS_COVERED = 7
@@ -51,7 +51,7 @@ class Places:
 
     @cached_property
     def top(self) -> DataFrame:
-        return self.data.shared_table("top_types", lambda: top_field_types(self.data.field))
+        return shared_top_types(self.data)
 
     @property
     def wait_ranked(self) -> DataFrame:
