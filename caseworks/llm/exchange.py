@@ -102,47 +102,44 @@ class Gathered:
         return np.split(out, np.cumsum([len(k) for k in self.sent])[:-1])
 
 
+def once_or_twice(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key, sorted, with the smallest id that has it; once more with the next id if there is one."""
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    other = ~new
+    other[1:] &= ids[1:] != ids[:-1]
+    other = np.flatnonzero(other)
+    twice = other[np.unique(np.cumsum(new)[other], return_index=True)[1]]
+    chosen = np.sort(np.concatenate([np.flatnonzero(new), twice]))
+    return keys[chosen], ids[chosen]
+
+
 def repeated_keys(blocks: DataFrame, n_parts: int,
-                  keys_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]],
-                  with_first: bool = False) -> DataFrame:
+                  keys_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]) -> DataFrame:
     """(block, keys): those keys of each block that two or more documents have.
 
-    ``keys_of(hashes, bounds)`` gives (keys, index of their text, ...) for some
-    texts. ``with_first`` adds the smallest id that has each key, as value0.
+    ``keys_of(hashes, bounds)`` gives (keys, index of their text, ...) for some texts.
     """
     def send(key: tuple, table: pa.Table) -> pa.Table:
         found = []
         for ids, hashes, bounds in word_blocks(table):
             keys, text = keys_of(hashes, bounds)[:2]
             found.append((keys, ids[text]))
-        keys, ids = (np.concatenate([f[c] for f in found]) for c in (0, 1))
-        order = np.lexsort((ids, keys))
-        keys, ids = keys[order], ids[order]
-        new = np.ones(len(keys), bool)
-        new[1:] = keys[1:] != keys[:-1]
-        other = ~new
-        other[1:] &= ids[1:] != ids[:-1]
         # Sent twice, a key says that several documents of the block have it.
-        other = np.flatnonzero(other)
-        twice = other[np.unique(np.cumsum(new)[other], return_index=True)[1]]
-        chosen = np.sort(np.concatenate([np.flatnonzero(new), twice]))
-        return dealt(key[0].as_py(), n_parts, keys[chosen], *([ids[chosen]] if with_first else []))
+        return dealt(key[0].as_py(), n_parts, once_or_twice(*(np.concatenate([f[c] for f in found]) for c in (0, 1)))[0])
 
     def answer(table: pa.Table) -> pa.Table:
         all_sent = Gathered(table)
         chosen = all_sent.by_block(all_sent.times > 1)
         for keys, own in zip(all_sent.sent, chosen):
             own[1:] &= keys[1:] != keys[:-1]
-        out = {"block": table.column("block"), "keys": pa.array(
-            [pack(k[own], rising=True) for k, own in zip(all_sent.sent, chosen)], pa.binary())}
-        if with_first:
-            first = all_sent.by_block(np.minimum.reduceat(all_sent.value("value0"), all_sent.starts))
-            out["value0"] = pa.array([pack(f[own]) for f, own in zip(first, chosen)], pa.binary())
-        return pa.table(out)
-
-    more = ", value0 binary" if with_first else ""
-    sent = blocks.groupBy("block").applyInArrow(send, f"part int, block int, keys binary{more}")
-    return sent.groupBy("part").applyInArrow(answer, f"block int, keys binary{more}")
+        return pa.table({"block": table.column("block"), "keys": pa.array(
+            [pack(k[own], rising=True) for k, own in zip(all_sent.sent, chosen)], pa.binary())})
+
+    sent = blocks.groupBy("block").applyInArrow(send, "part int, block int, keys binary")
+    return sent.groupBy("part").applyInArrow(answer, "block int, keys binary")
 
 
 def contains(table: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -1,20 +1,22 @@
-"""Find long passages that several documents share with a sparse suffix array.
+"""Find long passages that several documents share, by the sparse suffixes in them.
 
 Of all suffixes only those stay that start at a minimiser: the position whose
 next few words have the smallest hash among its neighbours. Equal passages
-select equal positions. Suffixes are sorted over the cluster, so that those
-with the longest common beginning are neighbours, and each match of neighbours
-is extended to the right and to the left.
+select equal positions. Most suffixes begin with words that no other document
+has, and what lies around them needs no further look. Around the others, each
+run of ``min_words`` words that selects the suffix is looked up as a whole, so a
+match does not depend on how many documents share only a part of it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseworks.llm.exchange import NO_ID, block_count, in_blocks, repeated_keys, united, word_blocks
+from caseworks.llm.exchange import (NO_ID, Gathered, block_count, contains, dealt, in_blocks, once_or_twice, pack,
+                                    repeated_keys, united, unpack, word_blocks)
 from caseworks.llm.storage import stored, table
 from caseworks.llm.words import _mix, ngram_hashes
 
@@ -22,122 +24,93 @@ MIN_WORDS = 50
 # Words whose hash selects positions, and words that suffixes of a class have in common.
 SEED_WORDS = 8
 CLASS_WORDS = 32
+_FACTOR = np.uint64(0xD1342543DE82EF95)
 
 
-def suffixes(hashes: np.ndarray, bounds: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...]:
-    """(hash of the first CLASS_WORDS words, text, position) of the suffixes that stay.
+def runs(hashes: np.ndarray, bounds: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...]:
+    """(start, text, start of its suffix) of each run of ``min_words`` words in a text, and the
+    hashes of CLASS_WORDS words from each position.
 
     Among ``min_words - CLASS_WORDS + 1`` positions in a row one is chosen, so
-    that a passage of ``min_words`` has one with its CLASS_WORDS words inside.
+    that a run has one with its CLASS_WORDS words inside.
     """
     span = min_words - CLASS_WORDS + 1
     if len(hashes) < min_words:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (*np.zeros((3, 0), np.int64), np.zeros(0, np.uint64))
     seeds = ngram_hashes(hashes, SEED_WORDS)
     quarter = len(seeds) - CLASS_WORDS + SEED_WORDS
     classes = np.zeros(quarter, np.uint64)
     for k in range(0, CLASS_WORDS, SEED_WORDS):
-        classes = _mix(classes * np.uint64(0xD1342543DE82EF95) + seeds[k:k + quarter])
+        classes = _mix(classes * _FACTOR + seeds[k:k + quarter])
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    chosen = np.arange(quarter - span + 1)
-    chosen = chosen[text[chosen] == text[chosen + min_words - 1]]
-    least = np.lib.stride_tricks.sliding_window_view(seeds[:quarter], span)[chosen].argmin(axis=1)
-    at = np.unique(chosen + least)
-    return classes[at], text[at], at
+    start = np.arange(quarter - span + 1)
+    start = start[text[start] == text[start + min_words - 1]]
+    least = np.lib.stride_tricks.sliding_window_view(seeds[:quarter], span)[start].argmin(axis=1)
+    return start, text[start], start + least, classes
 
 
-def shared_suffixes(blocks: DataFrame, n_parts: int, min_words: int) -> DataFrame:
-    """The suffixes whose first CLASS_WORDS words several documents have.
+def suffixes(hashes: np.ndarray, bounds: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of the first CLASS_WORDS words, text) of the suffixes that stay."""
+    _, text, suffix, classes = runs(hashes, bounds, min_words)
+    suffix, first = np.unique(suffix, return_index=True)
+    return classes[suffix], text[first]
 
-    Columns: class, the words after and before (four bytes each, zero past the
-    ends of the text), doc_id, position, and the smallest id of the class.
+
+def candidate_runs(blocks: DataFrame, n_parts: int, min_words: int) -> DataFrame:
+    """Runs of ``min_words`` words around the suffixes whose first words several documents have.
+
+    One row for each block: (block, keys, ids, starts), packed, in the order of the texts.
     """
-    side = min_words - CLASS_WORDS
-    answers = stored(repeated_keys(blocks, n_parts, lambda h, b: suffixes(h, b, min_words), with_first=True), "classes")
+    answers = stored(repeated_keys(blocks, n_parts, lambda h, b: suffixes(h, b, min_words)), "classes")
+    # Pieces of CLASS_WORDS words that cover a run.
+    pieces = [*range(0, min_words - CLASS_WORDS, CLASS_WORDS), min_words - CLASS_WORDS]
 
     def rows(texts: pa.Table, answer: pa.Table) -> pa.Table:
-        known, first = united(answer, "value0")
-        out = []
+        known = united(answer)[0]
+        out = [(np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64))]
         for doc, hashes, bounds in word_blocks(texts) if texts.num_rows and len(known) else ():
-            classes, text, at = suffixes(hashes, bounds, min_words)
-            place = np.minimum(np.searchsorted(known, classes), len(known) - 1)
-            hit = known[place] == classes
-            classes, text, at, place = classes[hit], text[hit], at[hit], place[hit]
-            words = np.zeros(len(hashes) + 2 * side, np.uint32)
-            words[side:len(words) - side] = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-            steps = np.arange(side)
-            after = at[:, None] + CLASS_WORDS + steps
-            before = at[:, None] - 1 - steps
-            right = np.where(after < bounds[text + 1][:, None], words[after + side], 0).astype(np.uint32)
-            left = np.where(before >= bounds[text][:, None], words[before + side], 0).astype(np.uint32)
-            out.append(pa.table({"class": classes.view(np.int64), "after": _fixed(right), "before": _fixed(left),
-                                 "doc_id": doc[text], "at": at - bounds[text], "first_id": first[place].view(np.int64)}))
-        return pa.concat_tables(out) if out else pa.table(
-            {"class": pa.array([], pa.int64()), "after": pa.array([], pa.binary()), "before": pa.array([], pa.binary()),
-             "doc_id": pa.array([], pa.int64()), "at": pa.array([], pa.int64()), "first_id": pa.array([], pa.int64())})
+            start, text, suffix, classes = runs(hashes, bounds, min_words)
+            hit = contains(known, classes[suffix])
+            start, text = start[hit], text[hit]
+            keys = np.zeros(len(start), np.uint64)
+            for k in pieces:
+                keys = _mix(keys * _FACTOR + classes[start + k])
+            out.append((keys, doc[text], start - bounds[text]))
+        keys, ids, starts = (np.concatenate([o[c] for o in out]) for c in range(3))
+        block = texts.column("block").slice(0, min(len(keys), 1))
+        packed = [pack(keys), pack(ids, rising=True), pack(starts, rising=True)]
+        return pa.table({"block": block} | {c: pa.array([p] * len(block), pa.binary())
+                                            for c, p in zip(("keys", "ids", "starts"), packed)})
 
     return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(rows, "class long, after binary, before binary, doc_id long, at long, first_id long"))
-
-
-def _fixed(words: np.ndarray) -> pa.Array:
-    """Rows of a matrix as binary values."""
-    size = words.shape[1] * 4
-    offsets = np.arange(len(words) + 1, dtype=np.int32) * size
-    return pa.BinaryArray.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(words.tobytes())])
-
-
-def _same(words: pa.Array, side: int) -> np.ndarray:
-    """How many words each row of a column has in common with the row before it."""
-    matrix = np.array([np.frombuffer(w, np.uint32) for w in words.to_pylist()], np.uint32).reshape(len(words), side)
-    unlike = np.ones((len(matrix) - 1, side + 1), bool)
-    unlike[:, :side] = (matrix[1:] != matrix[:-1]) | (matrix[1:] == 0)
-    return unlike.argmax(axis=1)
+            .applyInArrow(rows, "block int, keys binary, ids binary, starts binary"))
 
 
-def neighbour_matches(suffix_rows: DataFrame, min_words: int) -> DataFrame:
-    """Matches of at least ``min_words`` words between neighbours in the order of suffixes.
-
-    (doc_id, start, end, other_id, first_id), one row for either side. The ends
-    of each sorted partition are compared with one another in a second step.
-    """
-    side = min_words - CLASS_WORDS
-    keys = ["class", "after", "before", "doc_id", "at"]
-
-    def compare(batches):
-        last, ends = None, []
+def shared_runs(candidates: DataFrame, n_parts: int) -> DataFrame:
+    """(block, keys, value0, value1): the runs of each block that several documents
+    have, with the two smallest ids that have them."""
+    def send(batches):
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            if not rows.num_rows:
-                continue
-            if last is None:
-                ends.append(rows.slice(0, 1))
-            else:
-                rows = pa.concat_tables([last, rows])
-            rows = rows.combine_chunks()
-            last = rows.slice(rows.num_rows - 1)
-            column = {c: rows.column(c).to_numpy() for c in ("class", "doc_id", "at", "first_id")}
-            right, left = (_same(rows.column(c).combine_chunks(), side) for c in ("after", "before"))
-            pair = np.flatnonzero((column["class"][1:] == column["class"][:-1]) & (left + CLASS_WORDS + right >= min_words))
-            for own, other in ((pair, pair + 1), (pair + 1, pair)):
-                yield from pa.table({
-                    "doc_id": column["doc_id"][own], "start": column["at"][own] - left[pair],
-                    "end": column["at"][own] + CLASS_WORDS + right[pair], "other_id": column["doc_id"][other],
-                    "first_id": column["first_id"][own], "suffix": pa.nulls(len(own), kind)}).to_batches()
-        if last is not None:
-            for row in pa.concat_tables([*ends, last]).to_pylist():
-                yield pa.RecordBatch.from_pylist([{"suffix": row}], pa.schema(
-                    [*((c, pa.int64()) for c in ("doc_id", "start", "end", "other_id", "first_id")), ("suffix", kind)]))
-
-    kind = pa.struct([("class", pa.int64()), ("after", pa.binary()), ("before", pa.binary()), ("doc_id", pa.int64()),
-                      ("at", pa.int64()), ("first_id", pa.int64())])
-    schema = ("doc_id long, start long, end long, other_id long, first_id long, suffix struct<class: long, "
-              "after: binary, before: binary, doc_id: long, at: long, first_id: long>")
-    inner = stored(suffix_rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(compare, schema), "matches")
-    # Two suffixes of each partition at most.
-    outer = (inner.where("suffix is not null").select("suffix.*").distinct().coalesce(1)
-             .sortWithinPartitions(*keys).mapInArrow(compare, schema))
-    return inner.unionByName(outer).where("suffix is null").drop("suffix")
+            for row in batch.to_pylist():
+                keys, ids = once_or_twice(unpack(row["keys"]), unpack(row["ids"], rising=True).view(np.int64))
+                yield from dealt(row["block"], n_parts, keys, ids).to_batches()
+
+    def answer(rows: pa.Table) -> pa.Table:
+        sent = Gathered(rows)
+        ids = sent.value("value0").view(np.int64)
+        first = np.minimum.reduceat(ids, sent.starts)
+        second = np.minimum.reduceat(np.where(ids == first[sent.group], NO_ID, ids), sent.starts)
+        chosen = sent.by_block(sent.times > 1)
+        for keys, own in zip(sent.sent, chosen):
+            own[1:] &= keys[1:] != keys[:-1]
+        columns = {"value0": sent.by_block(first), "value1": sent.by_block(second)}
+        return pa.table({"block": rows.column("block"),
+                         "keys": pa.array([pack(k[own], rising=True) for k, own in zip(sent.sent, chosen)], pa.binary())}
+                        | {c: pa.array([pack(v[own]) for v, own in zip(values, chosen)], pa.binary())
+                           for c, values in columns.items()})
+
+    return (candidates.select("block", "keys", "ids").mapInArrow(send, "part int, block int, keys binary, value0 binary")
+            .groupBy("part").applyInArrow(answer, "block int, keys binary, value0 binary, value1 binary"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -151,15 +124,33 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     if min_words <= CLASS_WORDS:
         raise ValueError(f"min_words must be above {CLASS_WORDS}")
+
+    def joined(candidates: pa.Table, answers: pa.Table) -> pa.Table:
+        known, first, second = united(answers, "value0", "value1")
+        found = []
+        for row in candidates.to_pylist() if len(known) else ():
+            keys = unpack(row["keys"])
+            hit = contains(known, keys)
+            place = np.searchsorted(known, keys[hit])
+            found.append((unpack(row["ids"], rising=True)[hit], unpack(row["starts"], rising=True)[hit],
+                          first[place], second[place]))
+        ids, start, least, other = (np.concatenate([np.zeros(0, np.int64), *(f[c].view(np.int64) for f in found)])
+                                    for c in range(4))
+        order = np.lexsort((start, ids))
+        ids, start, least, other = ids[order], start[order], least[order], other[order]
+        other = np.where(least == ids, other, least)
+        new = np.ones(len(ids), bool)
+        new[1:] = (ids[1:] != ids[:-1]) | (start[1:] > start[:-1] + min_words)
+        opens = np.flatnonzero(new)
+        lowest = lambda values: np.minimum.reduceat(values, opens) if len(opens) else values
+        return pa.table({"doc_id": ids[opens], "start_word": start[opens],
+                         "end_word": start[np.append(opens[1:], len(ids)) - 1] + min_words if len(opens) else start,
+                         "other_id": lowest(other), "first_id": lowest(least)})
+
     n = block_count(docs)
-    matches = neighbour_matches(stored(shared_suffixes(in_blocks(docs, n), n, min_words), "suffixes"), min_words)
-    order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    passages = (matches.withColumn("opens", F.when(F.col("start") <= reach, 0).otherwise(1))
-                .withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy("doc_id", "passage")
-                .agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"),
-                     F.min("other_id").alias("other_id"), F.min("first_id").alias("first_id")))
+    candidates = stored(candidate_runs(in_blocks(docs, n), n, min_words), "runs")
+    passages = (candidates.groupBy("block").cogroup(stored(shared_runs(candidates, n), "shared-runs").groupBy("block"))
+                .applyInArrow(joined, "doc_id long, start_word long, end_word long, other_id long, first_id long"))
     own = lambda c: F.nullif(F.col(c), F.lit(NO_ID)).alias(c)
     return passages.select(own("doc_id"), "start_word", "end_word", own("other_id"), own("first_id"))
 

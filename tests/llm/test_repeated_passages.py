@@ -36,6 +36,34 @@ def test_matches_a_plain_search(spark):
     assert got == plain(rows)
 
 
+def covered_words(found):
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.doc_id, set()).update(range(r.start_word, r.end_word))
+    return got
+
+
+def test_passages_whose_end_is_common(spark):
+    rng = random.Random(8)
+    made = lambda n: [str(rng.randint(0, 99999)) for _ in range(n)]
+    rows = []
+    for _ in range(12):
+        passage = made(rng.randint(50, 66))
+        pair = [made(20) + passage + made(20) for _ in range(2)]
+        common = [made(60) + passage[-40:] + made(rng.randint(0, 60)) for _ in range(60)]
+        rows += [(len(rows) + k, " ".join(text)) for k, text in enumerate(pair + common)]
+    assert covered_words(repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))) == plain(rows)
+
+
+def test_repeats_inside_one_document_do_not_count(spark):
+    rng = random.Random(9)
+    made = lambda n: [str(rng.randint(0, 99999)) for _ in range(n)]
+    passage = made(80)
+    rows = [(1, " ".join(passage + made(30) + passage)), (2, " ".join(made(30) + passage[:49])),
+            (3, " ".join(made(30) + passage[-49:]))]
+    assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
 def test_odd_rows(spark):
     text = " ".join(map(str, range(70)))
     rows = [(None, text, "a"), (2, text, "b"), (2, text, None), (1, None, "c"), (5, "0 " + text, "d")]
