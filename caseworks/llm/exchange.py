@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseworks.llm.words import split_words, text_slices
@@ -47,11 +47,11 @@ def block_count(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     return 1 + int(total) // block_bytes
 
 
-def in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
-    """(block, doc_id, text) with doc_id as long; a null id becomes NO_ID, a null text empty."""
+def in_blocks(docs: DataFrame, n_blocks: int, *more: Column) -> DataFrame:
+    """(block, doc_id, text, more...) with doc_id as long; a null id becomes NO_ID, a null text empty."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     return docs.select(F.pmod(F.xxhash64(doc_id), F.lit(n_blocks)).cast("int").alias("block"),
-                       doc_id.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+                       doc_id.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
 def word_blocks(table: pa.Table, lower: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -97,8 +97,12 @@ class Gathered:
 
     def by_block(self, of_group: np.ndarray) -> list[np.ndarray]:
         """A value of each group, for the keys that each row has sent."""
-        out = np.empty(len(self.order), of_group.dtype)
-        out[self.order] = of_group[self.group]
+        return self.as_sent(of_group[self.group])
+
+    def as_sent(self, values: np.ndarray) -> list[np.ndarray]:
+        """Values in the order of the groups, for the keys that each row has sent."""
+        out = np.empty(len(self.order), values.dtype)
+        out[self.order] = values
         return np.split(out, np.cumsum([len(k) for k in self.sent])[:-1])
 
 

@@ -1,18 +1,18 @@
-"""Score texts with a Katz backoff model of word pairs.
+"""Score texts with a Katz backoff model of word sequences.
 
-Counts of words and pairs are discounted by Good-Turing estimates. What the
-pairs of a context give up goes to the words never seen after it, in proportion
-to their single-word probabilities, so that each context sums to one.
+A word's probability is its discounted share of what followed the words before
+it. What a context gives up by Good-Turing discounts goes to the words never
+seen after it, in proportion to their probabilities after the context without
+its first word, and so on down to single words; each context sums to one.
 
-The most frequent words are classes of their own, so all that concerns single
-classes fits into a table of bounded size that every task has. The other words
-share one class, within which they go by their own counts. Counts of pairs and
-of rare words stay in a table in parts, where texts look them up.
+Every sequence of up to ORDER words has a 64-bit key. Texts lie in blocks, and
+keys in parts by their range. A block asks the parts for the counts of its
+sequences, then for what its contexts give up, so no task ever holds more
+than the sequences of one block or part, whatever the size of the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,86 +20,84 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseworks.llm.exchange import (NO_ID, Gathered, block_count, dealt, distinct, in_blocks, pack, united, unpack,
-                                    word_blocks)
+from caseworks.llm.exchange import NO_ID, Gathered, block_count, dealt, in_blocks, pack, unpack, word_blocks
 from caseworks.llm.storage import stored, table
+from caseworks.llm.words import _mix
 
-MAX_CLASSES = 200_000
+# Words of the longest sequences that are counted.
+ORDER = 2
 # Counts above this one are reliable and keep their value.
 DISCOUNT_UP_TO = 5
-TABLE = "part int, block int, keys binary, value0 binary"
+# Discounted counts are whole multiples of 1 / UNIT, so that their sums are exact.
+UNIT = 1 << 20
 
-# The token that ends each text; it also stands before the first word. It is its own key.
+# The token that ends each text; it also stands before the first word.
 END = np.uint64(0x5851F42D4C957F2D)
-# Pairs of classes have 36 bits. An odd factor spreads them evenly over the 64-bit keys.
-_BITS = np.uint64(28)
-_FACTOR = 0x9E3779B97F4A7C15 % (1 << 36)
-_BACK = pow(_FACTOR, -1, 1 << 36)
+_FACTOR = np.uint64(0xD1342543DE82EF95)
+# The lowest bits of a key: whether the text is held out, and the number of words.
+_HELD, _LENGTH, _TAG = np.uint64(1), np.uint64(7), np.uint64(15)
 
+SENT = "part int, block int, keys binary, value0 binary"
 
-def word_keys(tokens: np.ndarray) -> np.ndarray:
-    """Keys of words are odd, those of pairs are even."""
-    return tokens | np.uint64(1)
 
+class Sequences:
+    """The word sequences of a block of texts.
 
-def pair_keys(before: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    code = (before.astype(np.uint64) << np.uint64(18)) | classes.astype(np.uint64)
-    return (code * np.uint64(_FACTOR)) << _BITS
-
-
-def paired_classes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    code = ((keys >> _BITS) * np.uint64(_BACK)) & np.uint64((1 << 36) - 1)
-    return (code >> np.uint64(18)).astype(np.int64), (code & np.uint64((1 << 18) - 1)).astype(np.int64)
-
-
-def tokens_of(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words of each text with an end after them, and the bounds of the texts."""
-    texts = len(bounds) - 1
-    tokens = np.full(len(hashes) + texts, END, np.uint64)
-    tokens[np.arange(len(hashes)) + np.repeat(np.arange(texts), np.diff(bounds))] = hashes
-    return tokens, bounds + np.arange(texts + 1)
-
-
-def counted(docs: DataFrame, n_parts: int, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each key occurs in the texts: one row (part, -1, keys, counts) for each part."""
-    def count(batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(keys_of(tokens_of(hashes, bounds)[0]), return_counts=True)
-                     for _, hashes, bounds in word_blocks(pa.Table.from_batches([batch]), lower=True)]
-            yield from dealt(0, n_parts, *_summed([f[0] for f in found], [f[1] for f in found])).to_batches()
-
-    def add(rows: pa.Table) -> pa.Table:
-        sent = Gathered(rows)
-        sums = np.add.reduceat(sent.value("value0"), sent.starts)
-        return pa.table({"part": rows.column("part").slice(0, 1), "block": pa.array([-1], pa.int32()),
-                         "keys": pa.array([pack(sent.keys, rising=True)], pa.binary()),
-                         "value0": pa.array([pack(sums)], pa.binary())})
-
-    texts = in_blocks(docs, 1).drop("block")
-    return texts.mapInArrow(count, TABLE).groupBy("part").applyInArrow(add, TABLE)
-
-
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.zeros(0, np.uint64), *keys])
-    counts = np.concatenate([np.zeros(0, np.int64), *counts])
-    order = np.argsort(keys, kind="stable")
-    known, at = np.unique(keys[order], return_index=True)
-    return known, np.add.reduceat(counts[order], at) if len(at) else counts
+    ``keys`` has each one once, sorted, and ``own`` how often the texts to train
+    on have it. ``index[n - 1]`` is the place in ``keys`` of the n words that end
+    at each token, where ``place`` (of the token in its text) allows for them.
+    """
 
+    def __init__(self, texts: pa.Table, order: int, indexed: bool = True):
+        found = list(word_blocks(texts, lower=True))
+        self.doc = np.concatenate([f[0] for f in found])
+        sizes = np.concatenate([np.diff(f[2]) for f in found]) + 2
+        self.text = np.repeat(np.arange(len(sizes)), sizes)
+        self.last = np.cumsum(sizes) - 1
+        self.place = np.arange(len(self.text)) - (self.last - sizes + 1)[self.text]
+        tokens = np.full(len(self.text), END)
+        tokens[(self.place > 0) & (self.place < sizes[self.text] - 1)] = np.concatenate([f[1] for f in found])
+        held = texts.column("held").to_numpy().astype(np.uint64)[self.text]
+
+        keys, longer, self.at = [], tokens, []
+        for n in range(1, order + 1):
+            if n > 1:
+                longer = longer.copy()
+                longer[n - 1:] = _mix(longer[n - 1:] * _FACTOR + tokens[:len(tokens) - n + 1])
+            self.at.append(np.flatnonzero(self.place >= max(1, n - 1)))
+            keys.append(((longer & ~_TAG) | np.uint64(2 * n) | held)[self.at[-1]])
+        keys = np.concatenate(keys)
+        if indexed:
+            order_of = np.argsort(keys)
+            keys = keys[order_of]
+        else:
+            keys.sort()
+        plain = keys & ~_HELD
+        new = np.ones(len(keys), bool)
+        new[1:] = plain[1:] != plain[:-1]
+        starts = np.flatnonzero(new)
+        self.keys, self.own = plain[starts], np.add.reduceat((keys & _HELD == 0).astype(np.int64), starts)
+        if indexed:
+            places = np.empty(len(keys), np.int64)
+            places[order_of] = np.cumsum(new) - 1
+            self.index = np.zeros((order, len(tokens)), np.int64)
+            for row, at, own in zip(self.index, self.at, np.split(places, np.cumsum([len(a) for a in self.at])[:-1])):
+                row[at] = own
+            first = self.place == 0
+            self.index[0, first] = self.index[0, self.last]
 
-def _parts(counts: DataFrame, use: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]], schema: str) -> DataFrame:
-    """Rows that ``use(keys, counts)`` makes of each part."""
-    def run(batches):
-        for batch in batches:
-            for keys, n in zip(batch.column("keys").to_pylist(), batch.column("value0").to_pylist()):
-                yield pa.RecordBatch.from_pydict(use(unpack(keys, rising=True), unpack(n).astype(np.int64)))
 
-    return counts.select("keys", "value0").mapInArrow(run, schema)
+@dataclass
+class Totals:
+    """What is known of all training texts together."""
 
+    tokens: int
+    types: int
+    kept: np.ndarray    # by length and count up to DISCOUNT_UP_TO: the discounted count, in units
+    given: int          # what single words give up to unknown ones, in units
 
-def _level(counts: np.ndarray) -> np.ndarray:
-    """Counts on a logarithmic scale of a few hundred levels."""
-    return np.floor(8 * np.log2(counts)).astype(np.int64)
+    def discounted(self, length: int, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts > DISCOUNT_UP_TO, counts * UNIT, self.kept[length][np.minimum(counts, DISCOUNT_UP_TO)])
 
 
 def discounts(of_count: dict[int, int], upto: int = DISCOUNT_UP_TO) -> np.ndarray:
@@ -118,190 +116,120 @@ def discounts(of_count: dict[int, int], upto: int = DISCOUNT_UP_TO) -> np.ndarra
     return out
 
 
-@dataclass
-class Model:
-    """What every task knows. Class 0 holds the rare and unknown words."""
+def sequence_counts(blocks: DataFrame, n_parts: int, order: int) -> DataFrame:
+    """(block, part, value0, kinds): for the keys that a block has in a part, four times the count
+    in all training texts, two more if other blocks have the key too, and one more in the one
+    block that adds the sequence to its context.
 
-    words: np.ndarray       # keys of the words that are classes, sorted; word i is class i + 1
-    counts: np.ndarray
-    tokens: int
-    types: int
-    single: np.ndarray      # probability of each class
-    rare_tokens: int
-    rare_types: int
-    discount: np.ndarray
-    total: np.ndarray       # how often each class precedes a token
-    scale: np.ndarray       # factor of the discounted shares of a context
-    backoff: np.ndarray
-
-    def classes(self, tokens: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at + 1, 0)
-
-    def pairs(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class before each token, and its own."""
-        own = self.classes(tokens)
-        return np.append(self.classes(np.array([END])), own[:-1])[:len(own)], own
-
-    def probability(self, before: np.ndarray, own: np.ndarray, times: np.ndarray) -> np.ndarray:
-        """Of a class after another, given how often the pair was seen: its discounted
-        share, or else the single-word model's probability times the backoff weight."""
-        kept = self.discount[np.minimum(times, len(self.discount) - 1)] * times
-        return np.where(times > 0, self.scale[before] * kept / np.maximum(self.total[before], 1),
-                        self.backoff[before] * self.single[own])
-
-    def within_rare(self, times: np.ndarray) -> np.ndarray:
-        """Of a word in class 0 by its count; all unknown words are one word."""
-        return (times + 1) / (self.rare_tokens + self.rare_types + 1)
-
-
-def _single_model(words: DataFrame, max_classes: int) -> Model:
-    levels = _parts(words, lambda k, n: dict(zip(("level", "types", "tokens"), _by_level(n))),
-                    "level long, types long, tokens long")
-    levels = levels.groupBy("level").agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens"))
-    rows = sorted((r["level"], r["types"], r["tokens"]) for r in levels.collect())
-    lowest, room = (rows[-1][0] + 1 if rows else 0), max_classes
-    for level, types, _ in reversed(rows):
-        if types > room:
-            break
-        lowest, room = level, room - types
-
-    def frequent(keys, n):
-        chosen = _level(n) >= lowest
-        return {"word": keys[chosen].view(np.int64), "n": n[chosen]}
-
-    found = _parts(words, frequent, "word long, n long").toArrow()
-    keys, counts = found.column("word").to_numpy().view(np.uint64), found.column("n").to_numpy()
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    tokens, types = sum(r[2] for r in rows), sum(r[1] for r in rows)
-    small, times = np.unique(counts[counts <= DISCOUNT_UP_TO + 1], return_counts=True)
-    cut = discounts(dict(zip(small.tolist(), times.tolist())))
-    share = cut[np.minimum(counts, len(cut) - 1)] * counts / max(tokens, 1)
-    if len(share) and share.sum() >= 1 - 1e-12:
-        share *= tokens / (tokens + 1)
-    single = np.append(1 - share.sum(), share)
-    empty = np.zeros(len(single))
-    return Model(keys, counts, tokens, types, single, int(tokens - counts.sum()), types - len(keys),
-                 np.ones(1), empty, empty, empty)
-
-
-def _by_level(counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    levels, at = np.unique(_level(counts), return_inverse=True)
-    return levels, np.bincount(at), np.bincount(at, counts).astype(np.int64)
-
-
-def train(docs: DataFrame, n_parts: int, max_classes: int = MAX_CLASSES) -> tuple[Model, DataFrame]:
-    """The model, and its table of pair and word counts. Null and empty texts count as an end alone."""
-    if max_classes >= 1 << 18:
-        raise ValueError("max_classes must be below 262144")
-    words = stored(counted(docs, n_parts, word_keys), "word-counts")
-    model = _single_model(words, max_classes)
-    pairs = stored(counted(docs, n_parts, lambda tokens: pair_keys(*model.pairs(word_keys(tokens)))), "pair-counts")
-
-    def small(keys, n):
-        times = np.bincount(n[n <= DISCOUNT_UP_TO + 1], minlength=DISCOUNT_UP_TO + 2)
-        return {"times": np.arange(len(times)), "kinds": times}
-
-    kinds = _parts(pairs, small, "times long, kinds long").groupBy("times").agg(F.sum("kinds").alias("kinds")).collect()
-    model.discount = discounts({r["times"]: r["kinds"] for r in kinds})
-    size = len(model.single)
-
-    def contexts(batches):
-        total, kept, lower = np.zeros((3, size))
-        for batch in batches:
-            for keys, n in zip(batch.column("keys").to_pylist(), batch.column("value0").to_pylist()):
-                before, own = paired_classes(unpack(keys, rising=True))
-                n = unpack(n).astype(np.int64)
-                total += np.bincount(before, n, size)
-                kept += np.bincount(before, n * model.discount[np.minimum(n, len(model.discount) - 1)], size)
-                lower += np.bincount(before, model.single[own], size)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"class": at, "total": total[at], "kept": kept[at], "lower": lower[at]})
-
-    # One row for each class at most.
-    sums = (pairs.select("keys", "value0").mapInArrow(contexts, "class long, total double, kept double, lower double")
-            .groupBy("class").agg(*(F.sum(c).alias(c) for c in ("total", "kept", "lower"))).toArrow())
-    at = sums.column("class").to_numpy()
-    total, kept, lower = np.zeros((3, size))
-    for name, values in (("total", total), ("kept", kept), ("lower", lower)):
-        values[at] = sums.column(name).to_numpy()
-    share, left = kept / np.maximum(total, 1), 1 - lower
-    # A context that gives up nothing counts one more token; one that all classes follow gives up nothing.
-    scale = np.where(share > 1 - 1e-12, total / (total + 1), 1.0)
-    scale = np.where((left < 1e-9) & (share > 0), 1 / np.maximum(share, 1e-300), scale)
-    model.total, model.scale = total, scale
-    model.backoff = np.where(total > 0, np.maximum(1 - scale * share, 0) / np.maximum(left, 1e-9), 1.0)
-    return model, words.unionByName(pairs)
-
-
-def score(docs: DataFrame, model: Model, counts: DataFrame, n_blocks: int) -> DataFrame:
-    """(doc_id, n_tokens, n_known, base_score, score) of each text, an end included.
-
-    ``score`` is the log10 probability of the text, ``base_score`` that of a
-    model of single words which adds one to all counts. A null or empty text is
-    an end alone; repeated rows give repeated results.
+    One row of each part has no block. Its ``kinds`` say how many sequences of each length
+    were seen once, twice and so on, and last how many words there are.
     """
-    blocks = in_blocks(docs, n_blocks)
+    def send(key: tuple, texts: pa.Table) -> pa.Table:
+        found = Sequences(texts, order, indexed=False)
+        return dealt(key[0].as_py(), n_parts, found.keys, found.own)
 
-    def looked_up(hashes, bounds):
-        tokens, bounds = tokens_of(hashes, bounds)
-        tokens = word_keys(tokens)
-        before, own = model.pairs(tokens)
-        return tokens, bounds, before, own, pair_keys(before, own)
+    def answer(rows: pa.Table) -> pa.Table:
+        sent = Gathered(rows)
+        own = sent.value("value0").astype(np.int64)
+        total = np.add.reduceat(own, sent.starts)
+        first = np.minimum.reduceat(np.where(own > 0, np.arange(len(own)), len(own)), sent.starts)
+        values = (4 * total + 2 * (sent.times > 1))[sent.group]
+        values[first[total > 0]] += 1
+        length = ((sent.keys >> np.uint64(1)) & _LENGTH).astype(np.int64)
+        width = DISCOUNT_UP_TO + 3
+        kinds = np.bincount(length * width + np.minimum(total, width - 1), minlength=(order + 1) * width)
+        packed = [pack(v) for v in sent.as_sent(values)]
+        return pa.table({"block": pa.array([*rows.column("block").to_pylist(), None], pa.int32()),
+                         "part": pa.array([rows.column("part")[0].as_py()] * (len(packed) + 1), pa.int32()),
+                         "value0": pa.array([*packed, None], pa.binary()),
+                         "kinds": pa.array([None] * len(packed) + [[*kinds.tolist(), int(total[length == 1].sum())]],
+                                           pa.list_(pa.int64()))})
+
+    return (blocks.groupBy("block").applyInArrow(send, SENT)
+            .groupBy("part").applyInArrow(answer, "block int, part int, value0 binary, kinds array<long>"))
+
+
+def totals(counts: DataFrame, order: int) -> Totals:
+    sums = dict(counts.where("block is null").select(F.posexplode("kinds")).groupBy("pos").agg(F.sum("col")).collect())
+    width = DISCOUNT_UP_TO + 3
+    kinds = np.array([sums.get(k, 0) for k in range((order + 1) * width)]).reshape(order + 1, width)
+    seen = np.arange(DISCOUNT_UP_TO + 1)
+    kept = np.array([np.rint(discounts(dict(enumerate(k.tolist())))[:-1] * seen * UNIT) for k in kinds]).astype(np.int64)
+    given = int(((seen * UNIT - kept[1]) * kinds[1, :-2]).sum())
+    return Totals(sums.get((order + 1) * width, 0), int(kinds[1, 1:].sum()), kept, given)
+
+
+def _aligned(answers: pa.Table, column: str) -> np.ndarray:
+    """Packed answers of all parts in the order of the keys asked for."""
+    rows = answers.sort_by("part").column(column).to_pylist()
+    return np.concatenate([np.zeros(0, np.int64), *(unpack(r).view(np.int64) for r in rows)])
+
+
+class Contexts:
+    """Counts of a block's sequences, and what its own texts say of each as a context.
+
+    ``given`` is what the words after a context give up; ``lower`` sums the discounted
+    counts of the same words after the context without its first word.
+    """
 
-    def send(key: tuple, texts: pa.Table) -> pa.Table:
-        pairs, words = [], []
-        for _, hashes, bounds in word_blocks(texts, lower=True):
-            tokens, _, _, own, pair = looked_up(hashes, bounds)
-            pairs.append(distinct(pair))
-            words.append(distinct(tokens[own == 0]))
-        # Apart, the keys of pairs lie in small steps and compress well.
-        return pa.concat_tables(dealt(key[0].as_py(), n_blocks, keys, np.zeros(len(keys), np.int64))
-                                for keys in (distinct(np.concatenate(pairs)), distinct(np.concatenate(words))))
+    def __init__(self, found: Sequences, answers: np.ndarray, known: Totals):
+        self.counts = answers >> 2
+        size = len(found.keys)
+        self.given, self.lower = np.zeros((2, size), np.int64)
+        self.shorter = np.full(size, -1)
+        adds = answers & 1 == 1
+        for n in range(2, len(found.index) + 1):
+            one = np.full(size, -1)
+            one[found.index[n - 1, found.at[n - 1]]] = found.at[n - 1]
+            own = np.flatnonzero(one >= 0)
+            self.shorter[own] = found.index[n - 2, one[own]]
+            own = own[adds[own]]
+            context, times = found.index[n - 2, one[own] - 1], self.counts[own]
+            gives = times * UNIT - known.discounted(n, times)
+            below = known.discounted(n - 1, self.counts[self.shorter[own]])
+            # Whole numbers below 2 ** 53 add up exactly.
+            self.given += np.bincount(context, gives, size).astype(np.int64)
+            self.lower += np.bincount(context, below, size).astype(np.int64)
+        # Other blocks know words that follow these, or ask for them.
+        length = (found.keys >> np.uint64(1)) & _LENGTH
+        self.shared = np.flatnonzero((answers & 2 > 0) & (self.counts > 0) & (length < len(found.index)))
+
+
+def context_sums(blocks: DataFrame, counts: DataFrame, known: Totals, n_parts: int, order: int) -> DataFrame:
+    """(block, part, given, lower) over all blocks, for the contexts that a block shares with others."""
+    def send(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        found = Sequences(texts, order)
+        own = Contexts(found, _aligned(answers, "value0"), known)
+        return dealt(texts.column("block")[0].as_py(), n_parts, found.keys[own.shared],
+                     own.given[own.shared], own.lower[own.shared])
 
     def answer(rows: pa.Table) -> pa.Table:
         sent = Gathered(rows)
-        times = np.add.reduceat(sent.value("value0"), sent.starts)
-        asked = np.array(rows.column("block").to_pylist()) >= 0
-        answers = [(k[n > 0], n[n > 0]) for k, n, a in zip(sent.sent, sent.by_block(times), asked) if a]
-        return pa.table({"block": rows.column("block").filter(pa.array(asked)),
-                         "keys": pa.array([pack(k, rising=True) for k, _ in answers], pa.binary()),
-                         "value0": pa.array([pack(n) for _, n in answers], pa.binary())})
+        sums = [sent.by_block(np.add.reduceat(sent.value(c).view(np.int64), sent.starts)) for c in ("value0", "value1")]
+        return pa.table({"block": rows.column("block"), "part": rows.column("part")}
+                        | {c: pa.array([pack(v) for v in s], pa.binary()) for c, s in zip(("given", "lower"), sums)})
+
+    return (blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(send, f"{SENT}, value1 binary")
+            .groupBy("part").applyInArrow(answer, "block int, part int, given binary, lower binary"))
 
-    def evaluate(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known, times = united(answers, "value0")
-        known, times = np.append(known, np.uint64(2**64 - 1)), np.append(times, 0).astype(np.int64)
-        out = []
-
-        def count(keys):
-            at = np.searchsorted(known, keys)
-            return np.where(known[at] == keys, times[at], 0)
-
-        for doc, hashes, bounds in word_blocks(texts, lower=True) if texts.num_rows else ():
-            tokens, bounds, before, own, pairs = looked_up(hashes, bounds)
-            chance = model.probability(before, own, count(pairs))
-            rare = np.flatnonzero(own == 0)
-            seen = np.append(0, model.counts)[own]
-            seen[rare] = count(tokens[rare])
-            chance[rare] *= model.within_rare(seen[rare])
-            text = np.repeat(np.arange(len(doc)), np.diff(bounds))
-            base = np.log10((seen + 1) / (model.tokens + model.types + 1))
-            out.append(pa.table({
-                "doc_id": doc, "n_tokens": np.diff(bounds), "n_known": np.bincount(text[seen > 0], minlength=len(doc)),
-                "base_score": np.bincount(text, base, len(doc)), "score": np.bincount(text, np.log10(chance), len(doc))}))
-        return pa.concat_tables(out) if out else pa.table(
-            {c: pa.array([], pa.float64() if "score" in c else pa.int64())
-             for c in ("doc_id", "n_tokens", "n_known", "base_score", "score")})
-
-    asked = blocks.groupBy("block").applyInArrow(send, TABLE)
-    answers = stored(asked.unionByName(counts).groupBy("part").applyInArrow(answer, "block int, keys binary, value0 binary"),
-                     "text-counts")
-    return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(evaluate, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
+
+def _chances(found: Sequences, own: Contexts, known: Totals) -> np.ndarray:
+    """Probability of each token after those before it."""
+    # A context that gives up nothing counts one more token.
+    share = 1 / np.maximum(own.counts + (own.given == 0), 1)
+    left = np.where(own.given > 0, own.given / UNIT, 1) * share
+    whole = 1 / max(known.tokens + (known.given == 0), 1)
+    below = own.lower / UNIT * np.where(own.shorter < 0, whole, share[own.shorter])
+    backoff = np.where(own.counts > 0, left / (1 - np.where(own.counts > 0, below, 0)), 1)
+
+    times = own.counts[found.index[0]]
+    unknown = (known.given / UNIT if known.given else 1) * whole
+    chance = np.where(times > 0, known.discounted(1, times) / UNIT * whole, unknown)
+    for n in range(2, len(found.index) + 1):
+        at = found.at[n - 1]
+        context, times = found.index[n - 2, at - 1], own.counts[found.index[n - 1, at]]
+        chance[at] = np.where(times > 0, known.discounted(n, times) / UNIT * share[context], backoff[context] * chance[at])
+    return chance
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -309,13 +237,42 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 7 == 2
 
 
-def scored(docs: DataFrame, max_classes: int = MAX_CLASSES) -> DataFrame:
-    """Scores of all documents by the model of those that are not held out."""
+def scored(docs: DataFrame, held: Column | None = None, order: int = ORDER) -> DataFrame:
+    """Scores of all documents by the model of those that are not ``held`` out.
+
+    (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score), an end
+    included. ``score`` is the log10 probability of the text, ``base_score`` that of
+    a model of single words which adds one to all counts. A null or empty text is
+    an end alone; repeated rows give repeated results.
+    """
+    if not 2 <= order <= 7:
+        raise ValueError("order must be from 2 to 7")
     n = block_count(docs)
-    model, counts = train(docs.where(~held_out()), n, max_classes)
-    return score(docs, model, counts, n).select(
-        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    blocks = in_blocks(docs, n, F.coalesce(held_out() if held is None else held, F.lit(False)).alias("held"))
+    counts = stored(sequence_counts(blocks, n, order), "sequence-counts")
+    known = totals(counts, order)
+    counts = counts.where("block is not null").drop("kinds")
+    sums = stored(context_sums(blocks, counts, known, n, order), "context-sums")
+
+    def evaluate(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        found = Sequences(texts, order)
+        of_counts = answers.column("value0").is_valid()
+        own = Contexts(found, _aligned(answers.filter(of_counts), "value0"), known)
+        others = answers.filter(answers.column("given").is_valid())
+        own.given[own.shared], own.lower[own.shared] = _aligned(others, "given"), _aligned(others, "lower")
+        tokens, size = found.at[0], len(found.doc)
+        text, times = found.text[tokens], own.counts[found.index[0, tokens]]
+        base = np.log10((times + 1) / (known.tokens + known.types + 1))
+        return pa.table({
+            "doc_id": found.doc, "held_out": texts.column("held"), "n_tokens": np.bincount(text, minlength=size),
+            "n_known": np.bincount(text[times > 0], minlength=size), "train_tokens": np.full(size, known.tokens),
+            "base_score": np.bincount(text, base, size),
+            "score": np.bincount(text, np.log10(_chances(found, own, known)[tokens]), size)})
+
+    return (blocks.groupBy("block").cogroup(counts.unionByName(sums, allowMissingColumns=True).groupBy("block"))
+            .applyInArrow(evaluate, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                    "base_score double, score double")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
