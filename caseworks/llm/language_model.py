@@ -14,9 +14,11 @@ than the sequences of one block or part, whatever the size of the vocabulary.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from caseworks.llm.storage import stored, table
 from caseworks.llm.words import _mix
 
 # Words of the longest sequences that are counted.
-ORDER = 2
+ORDER = 3
 # Counts above this one are reliable and keep their value.
 DISCOUNT_UP_TO = 5
 # Discounted counts are whole multiples of 1 / UNIT, so that their sums are exact.
@@ -45,10 +47,11 @@ class Sequences:
 
     ``keys`` has each one once, sorted, and ``own`` how often the texts to train
     on have it. ``index[n - 1]`` is the place in ``keys`` of the n words that end
-    at each token, where ``place`` (of the token in its text) allows for them.
+    at each token, where ``place`` (of the token in its text) allows for them. Without
+    an index, ``keys`` can begin with the sequences of ``shortest`` words.
     """
 
-    def __init__(self, texts: pa.Table, order: int, indexed: bool = True):
+    def __init__(self, texts: pa.Table, order: int, indexed: bool = True, shortest: int = 1):
         found = list(word_blocks(texts, lower=True))
         self.doc = np.concatenate([f[0] for f in found])
         sizes = np.concatenate([np.diff(f[2]) for f in found]) + 2
@@ -65,7 +68,8 @@ class Sequences:
                 longer = longer.copy()
                 longer[n - 1:] = _mix(longer[n - 1:] * _FACTOR + tokens[:len(tokens) - n + 1])
             self.at.append(np.flatnonzero(self.place >= max(1, n - 1)))
-            keys.append(((longer & ~_TAG) | np.uint64(2 * n) | held)[self.at[-1]])
+            if n >= shortest:
+                keys.append(((longer & ~_TAG) | np.uint64(2 * n) | held)[self.at[-1]])
         keys = np.concatenate(keys)
         if indexed:
             order_of = np.argsort(keys)
@@ -76,7 +80,8 @@ class Sequences:
         new = np.ones(len(keys), bool)
         new[1:] = plain[1:] != plain[:-1]
         starts = np.flatnonzero(new)
-        self.keys, self.own = plain[starts], np.add.reduceat((keys & _HELD == 0).astype(np.int64), starts)
+        self.keys = plain[starts]
+        self.own = np.add.reduceat((keys & _HELD == 0).astype(np.int64), starts) if len(starts) else starts
         if indexed:
             places = np.empty(len(keys), np.int64)
             places[order_of] = np.cumsum(new) - 1
@@ -117,7 +122,14 @@ def discounts(of_count: dict[int, int], upto: int = DISCOUNT_UP_TO) -> np.ndarra
 
 
 def sequence_counts(blocks: DataFrame, n_parts: int, order: int) -> DataFrame:
-    """(block, part, value0, kinds): for the keys that a block has in a part, four times the count
+    """Counts of all lengths. Each length above two has a query of its own, which bounds the space of the shuffles."""
+    counts = [stored(_counts_of_length(blocks, n_parts, n).withColumn("length", F.lit(n)), "sequence-counts")
+              for n in range(2, order + 1)]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _counts_of_length(blocks: DataFrame, n_parts: int, order: int) -> DataFrame:
+    """(block, part, value0, kinds) of the sequences of ``order`` words, with two also of single words: for the keys that a block has in a part, four times the count
     in all training texts, two more if other blocks have the key too, and one more in the one
     block that adds the sequence to its context.
 
@@ -125,7 +137,7 @@ def sequence_counts(blocks: DataFrame, n_parts: int, order: int) -> DataFrame:
     were seen once, twice and so on, and last how many words there are.
     """
     def send(key: tuple, texts: pa.Table) -> pa.Table:
-        found = Sequences(texts, order, indexed=False)
+        found = Sequences(texts, order, indexed=False, shortest=order if order > 2 else 1)
         return dealt(key[0].as_py(), n_parts, found.keys, found.own)
 
     def answer(rows: pa.Table) -> pa.Table:
@@ -137,7 +149,7 @@ def sequence_counts(blocks: DataFrame, n_parts: int, order: int) -> DataFrame:
         values[first[total > 0]] += 1
         length = ((sent.keys >> np.uint64(1)) & _LENGTH).astype(np.int64)
         width = DISCOUNT_UP_TO + 3
-        kinds = np.bincount(length * width + np.minimum(total, width - 1), minlength=(order + 1) * width)
+        kinds = np.bincount(length * width + np.minimum(total, width - 1), minlength=8 * width)
         packed = [pack(v) for v in sent.as_sent(values)]
         return pa.table({"block": pa.array([*rows.column("block").to_pylist(), None], pa.int32()),
                          "part": pa.array([rows.column("part")[0].as_py()] * (len(packed) + 1), pa.int32()),
@@ -149,14 +161,14 @@ def sequence_counts(blocks: DataFrame, n_parts: int, order: int) -> DataFrame:
             .groupBy("part").applyInArrow(answer, "block int, part int, value0 binary, kinds array<long>"))
 
 
-def totals(counts: DataFrame, order: int) -> Totals:
+def totals(counts: DataFrame) -> Totals:
     sums = dict(counts.where("block is null").select(F.posexplode("kinds")).groupBy("pos").agg(F.sum("col")).collect())
     width = DISCOUNT_UP_TO + 3
-    kinds = np.array([sums.get(k, 0) for k in range((order + 1) * width)]).reshape(order + 1, width)
+    kinds = np.array([sums.get(k, 0) for k in range(8 * width)]).reshape(8, width)
     seen = np.arange(DISCOUNT_UP_TO + 1)
     kept = np.array([np.rint(discounts(dict(enumerate(k.tolist())))[:-1] * seen * UNIT) for k in kinds]).astype(np.int64)
     given = int(((seen * UNIT - kept[1]) * kinds[1, :-2]).sum())
-    return Totals(sums.get((order + 1) * width, 0), int(kinds[1, 1:].sum()), kept, given)
+    return Totals(sums.get(8 * width, 0), int(kinds[1, 1:].sum()), kept, given)
 
 
 def _aligned(answers: pa.Table, column: str) -> np.ndarray:
@@ -165,6 +177,15 @@ def _aligned(answers: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *(unpack(r).view(np.int64) for r in rows)])
 
 
+def _counts(found: Sequences, answers: pa.Table) -> np.ndarray:
+    """The answers of ``sequence_counts`` for each key of a block."""
+    length = np.maximum((found.keys >> np.uint64(1)) & _LENGTH, 2)
+    out = np.zeros(len(length), np.int64)
+    for n in range(2, len(found.index) + 1):
+        out[length == n] = _aligned(answers.filter(pc.equal(answers.column("length"), n)), "value0")
+    return out
+
+
 class Contexts:
     """Counts of a block's sequences, and what its own texts say of each as a context.
 
@@ -199,7 +220,7 @@ def context_sums(blocks: DataFrame, counts: DataFrame, known: Totals, n_parts: i
     """(block, part, given, lower) over all blocks, for the contexts that a block shares with others."""
     def send(texts: pa.Table, answers: pa.Table) -> pa.Table:
         found = Sequences(texts, order)
-        own = Contexts(found, _aligned(answers, "value0"), known)
+        own = Contexts(found, _counts(found, answers), known)
         return dealt(texts.column("block")[0].as_py(), n_parts, found.keys[own.shared],
                      own.given[own.shared], own.lower[own.shared])
 
@@ -249,15 +270,14 @@ def scored(docs: DataFrame, held: Column | None = None, order: int = ORDER) -> D
         raise ValueError("order must be from 2 to 7")
     n = block_count(docs)
     blocks = in_blocks(docs, n, F.coalesce(held_out() if held is None else held, F.lit(False)).alias("held"))
-    counts = stored(sequence_counts(blocks, n, order), "sequence-counts")
-    known = totals(counts, order)
+    counts = sequence_counts(blocks, n, order)
+    known = totals(counts)
     counts = counts.where("block is not null").drop("kinds")
     sums = stored(context_sums(blocks, counts, known, n, order), "context-sums")
 
     def evaluate(texts: pa.Table, answers: pa.Table) -> pa.Table:
         found = Sequences(texts, order)
-        of_counts = answers.column("value0").is_valid()
-        own = Contexts(found, _aligned(answers.filter(of_counts), "value0"), known)
+        own = Contexts(found, _counts(found, answers), known)
         others = answers.filter(answers.column("given").is_valid())
         own.given[own.shared], own.lower[own.shared] = _aligned(others, "given"), _aligned(others, "lower")
         tokens, size = found.at[0], len(found.doc)

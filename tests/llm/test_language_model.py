@@ -102,6 +102,15 @@ def test_pairs_of_rare_words_count_in_a_large_vocabulary(spark):
     assert got[test[0]] > got[test[1]] + 3
 
 
+def test_two_words_of_context_count(spark):
+    # After "b" alone, "c" and "d" are as likely.
+    train = [k for k in range(200) if zlib.crc32(str(k).encode()) % 7 != 2]
+    test = [k for k in range(200) if zlib.crc32(str(k).encode()) % 7 == 2][:2]
+    rows = [(k, "a b c" if i % 2 else "x b d") for i, k in enumerate(train[:100])] + [(test[0], "a b c"), (test[1], "a b d")]
+    got = {r.doc_id: r.score for r in scored(frame(spark, rows)).collect()}
+    assert got[test[0]] > got[test[1]] + 1
+
+
 def test_counts_and_base_score(spark):
     rows = made_up_texts()
     tokens = {d: [*(t or "").lower().split(), None] for d, t in rows}
