@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from caseworks.llm.storage import stored, table
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANK_BINS = 4096
+# Ranks are logarithms of odds, from -64 to 64.
+RANK_BINS = 1 << 15
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
@@ -48,6 +49,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
                     .otherwise(F.col("weight") * F.col("level")).alias("target")))
 
 
+def ranked(docs: DataFrame, chance: Column, seed: int = 0) -> DataFrame:
+    """``docs`` with their order, given their inclusion probabilities, and its bin.
+
+    On a logarithmic scale, documents of any one probability spread over many
+    bins, also where it is almost 0 or 1.
+    """
+    chance = F.least(F.greatest(chance, F.lit(1e-12)), F.lit(1 - 1e-12))
+    u = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    place = F.floor((F.col("order") + 64) * (RANK_BINS // 128))
+    return (docs.withColumn("order", F.log(u / (1 - u)) - F.log(chance / (1 - chance)))
+            .withColumn("bin", F.least(F.greatest(place, F.lit(0)), F.lit(RANK_BINS - 1))))
+
+
 def sample_to_targets(sizes: DataFrame, targets: DataFrame, preference: Column | None = None,
                       max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """Words taken of each document: (doc_id, size, source_size, target, taken).
@@ -63,17 +77,17 @@ def sample_to_targets(sizes: DataFrame, targets: DataFrame, preference: Column |
     certain = F.least(F.floor(rate), F.lit(max_repeats)).cast("long")
     docs = (docs.withColumn("certain", certain)
             .withColumn("wanted", F.round("target").cast("long") - F.col("certain") * F.col("source_size")))
+    # Where whole copies fill the target, there is nothing to rank.
+    filled = (F.col("wanted") <= 0) | (F.col("certain") >= max_repeats)
+    columns = ["doc_id", "source", "size", "source_size", "target"]
+    whole = docs.where(filled).select(*columns, (F.col("certain") * F.col("size")).alias("taken"))
+    docs = docs.where(~filled)
     # Inclusion probabilities whose expected words are the words still wanted.
     scale = docs.groupBy("source").agg(
         (F.sum(F.col("size") * F.col("preference")) / F.greatest(F.sum("size"), F.lit(1))).alias("mean"))
-    docs = (docs.alias("d").join(scale.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-            .select("d.*", "mean"))
-    chance = F.least(F.greatest((rate - F.col("certain")) * F.col("preference")
-                                / F.greatest(F.col("mean"), F.lit(1e-12)), F.lit(1e-12)), F.lit(1 - 1e-12))
-    u = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    odds = (u / (1 - u)) / (chance / (1 - chance))
-    docs = (docs.withColumn("order", odds / (1 + odds))
-            .withColumn("bin", F.least(F.floor(F.col("order") * RANK_BINS), F.lit(RANK_BINS - 1))))
+    docs = ranked(docs.alias("d").join(scale.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
+                  .select("d.*", "mean"),
+                  (rate - F.col("certain")) * F.col("preference") / F.greatest(F.col("mean"), F.lit(1e-12)), seed)
     # Whole bins of ranks are summed first, so that no task sorts a whole source.
     bins = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     starts = (docs.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
@@ -84,9 +98,8 @@ def sample_to_targets(sizes: DataFrame, targets: DataFrame, preference: Column |
     inside = (Window.partitionBy("source", "bin").orderBy("order", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     left = F.col("wanted") - F.col("start") - F.coalesce(F.sum("size").over(inside), F.lit(0))
-    extra = F.when(F.col("certain") < max_repeats, F.least(F.greatest(left, F.lit(0)), F.col("size"))).otherwise(0)
-    return docs.select("doc_id", "source", "size", "source_size", "target",
-                       (F.col("certain") * F.col("size") + extra).alias("taken"))
+    extra = F.least(F.greatest(left, F.lit(0)), F.col("size"))
+    return docs.select(*columns, (F.col("certain") * F.col("size") + extra).alias("taken")).unionByName(whole)
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import random
 from collections import defaultdict
 
-from caseworks.llm.mixing import mix_plan, mixed, source_targets
+from pyspark.sql import functions as F
+
+from caseworks.llm.mixing import mix_plan, mixed, ranked, source_targets
 
 
 def plain_targets(sizes, weights=(1, 2, 3), most=3):
@@ -53,6 +55,12 @@ def test_every_source_meets_its_target(spark):
     assert sorted(map(str, mix_plan(docs).collect())) == sorted(map(str, rows))
 
 
+def test_ranks_spread_over_the_bins_for_any_chance(spark):
+    docs = spark.range(4000).withColumnRenamed("id", "doc_id")
+    for chance in (0.0, 1e-9, 0.001, 0.5, 0.999, 1.0, 1.7):
+        assert ranked(docs, F.lit(chance)).groupBy("bin").count().agg(F.max("count")).first()[0] < 40
+
+
 def test_mix_keeps_the_columns(spark):
     docs = made_up_documents(spark)
     got = mixed(docs)
