@@ -2,9 +2,9 @@
 
 All three work from counts of distinct values per group rather than from
 per-group value lists: the first aggregation folds repeated values map-side
-(a third of all close times can be exactly zero), and only the distinct
-values of a group are sorted by the window. Nothing is collected into one
-task's memory; the window sort spills when a group is large.
+(a third of all close times can be exactly zero). Ranks come from running
+counts within ranges of values, to which the totals of the lower ranges are
+added, so that several tasks sort a large group and none holds all of it.
 """
 
 from __future__ import annotations
@@ -15,15 +15,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Ranges for each doubling of a value: no range holds more than about 4 % of the numbers below it.
+RANGES_PER_DOUBLING = 16
+
+
+def value_range(value: Column) -> Column:
+    """The number of the range that a value lies in; larger values never have a smaller number."""
+    value = value.cast("double")
+    return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * RANGES_PER_DOUBLING)
+
+
 def value_counts_ranked(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
     """Per (group, distinct value): count ``c``, running count ``cum`` and group size ``n``."""
     counts = (df.filter(F.col(value_col).isNotNull())
-              .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("c")))
-    ordered = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group_cols)
-    return counts.withColumn("cum", F.sum("c").over(ordered)).withColumn(
-        "n", F.sum("c").over(whole))
+              .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("c"))
+              .withColumn("_range", value_range(F.col(value_col))))
+    group = Window.partitionBy(*group_cols)
+    totals = counts.groupBy(*group_cols, "_range").agg(F.sum("c").alias("_in_range"))
+    lower = F.sum("_in_range").over(group.orderBy("_range")) - F.col("_in_range")
+    keys = [*group_cols, "_range"]
+    totals = totals.select(F.struct(*keys).alias("_key"), lower.alias("_lower"), F.sum("_in_range").over(group).alias("n"))
+    within = Window.partitionBy(*keys).orderBy(value_col)
+    return (counts.withColumn("_within", F.sum("c").over(within))
+            .join(totals, F.struct(*keys).eqNullSafe(F.col("_key")))
+            .select(*group_cols, value_col, "c", (F.col("_lower") + F.col("_within")).alias("cum"), "n"))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
