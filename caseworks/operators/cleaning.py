@@ -173,8 +173,12 @@ def records_from_keys(keyed: DataFrame, src: list[str], *extra: str) -> DataFram
 
 def cleaned_records(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """Distinct records with all cleaned columns, unparseable rows still present."""
-    return annotate(distinct_records(raw), lookups).withColumn(
-        "request_id", request_id(F.col("file_year"), F.col("row_pos")))
+    return with_clean_columns(distinct_records(raw), lookups)
+
+
+def with_clean_columns(records: DataFrame, lookups: Lookups) -> DataFrame:
+    """Distinct records with all cleaned columns and their request_id."""
+    return annotate(records, lookups).withColumn("request_id", request_id(F.col("file_year"), F.col("row_pos")))
 
 
 def clean_cases(raw: DataFrame, lookups: Lookups) -> DataFrame:
@@ -183,19 +187,25 @@ def clean_cases(raw: DataFrame, lookups: Lookups) -> DataFrame:
         *CLEAN_COLUMNS)
 
 
+def fill_counts(columns: list[str]) -> list[Column]:
+    """The number of records, as ``records``, and of filled values of each sparse column in ``columns``."""
+    return [F.count(F.lit(1)).alias("records"),
+            *[F.count(clean_text(F.col(c))).alias(c) for c in SPARSE_COLUMNS if c in columns]]
+
+
+def is_sparse(filled: Column, records: Column) -> Column:
+    """Whether a column with so many filled values is dropped; without records every one is."""
+    return F.coalesce(F.try_divide(filled.cast("double"), records) < SPARSE_FILL_THRESHOLD, F.lit(True))
+
+
 def sparse_fill_rates(raw: DataFrame) -> DataFrame:
     """Fill rate of each sparse column after exact-repeat removal (one row per column)."""
     records = distinct_records(raw)
-    present = [c for c in SPARSE_COLUMNS if c in records.columns]
-    agg = records.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count(clean_text(F.col(c))).alias(c) for c in present])
-    stacked = agg.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.try_divide(F.col(c).cast("double"), F.col("_n")).alias("fill_rate"))
-        for c in present])).alias("s")).select("s.*")
-    return stacked.withColumn(
-        "dropped", F.coalesce(F.col("fill_rate") < F.lit(SPARSE_FILL_THRESHOLD), F.lit(True)))
+    counts = records.agg(*fill_counts(records.columns))
+    return counts.select("records", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("filled")) for c in counts.columns[1:]])).alias("s")).select(
+        "s.column_name", F.try_divide(F.col("s.filled").cast("double"), "records").alias("fill_rate"),
+        is_sparse(F.col("s.filled"), F.col("records")).alias("dropped"))
 
 
 def kept_sparse_columns(raw: DataFrame) -> list[str]:
@@ -216,26 +226,39 @@ def clean_requests(raw: DataFrame, lookups: Lookups,
         *CLEAN_COLUMNS, *keep_columns)
 
 
-def mark_exact_duplicates(raw: DataFrame) -> DataFrame:
+# Records looked up without a shuffle because they have the most copies.
+HOT_RECORDS = 1_000
+
+
+def record_digest(df: DataFrame, columns: list[str]) -> Column:
+    """32 bytes that tell records apart as ``record_key`` does: a hash of all lengths and texts."""
+    texts = [F.coalesce(F.col(c), F.lit("")) for c in columns]
+    return F.unhex(F.sha2(F.concat_ws(",", *[F.length(t) for t in texts], *texts), 256))
+
+
+def mark_exact_duplicates(raw: DataFrame, hot_records: int = HOT_RECORDS) -> DataFrame:
     """Per raw record: whether it survives exact-repeat removal, its group's first copy and size.
 
-    The per-key summary (one row per distinct record) is joined back on the
-    record key; a key held by very many copies is a skewed join key, which
-    adaptive execution splits across tasks.
+    Only a digest of each record is shuffled. The records with the most copies
+    go to every task, as a table of at most ``hot_records`` rows, and their
+    copies are then dealt out by position, so that no task gets all copies of
+    one record.
     """
-    src = source_columns(raw)
-    packed = F.shiftleft(F.col("file_year").cast("long"), _POS_SHIFT) + F.col("row_pos")
-    keyed = raw.select("file_year", "row_pos", record_key(raw, src).alias("_key"))
-    firsts = keyed.groupBy("_key").agg(F.min(packed).alias("_first"),
-                                       F.count(F.lit(1)).alias("copies"))
-    first_year = F.shiftright(F.col("_first"), _POS_SHIFT)
-    first_pos = F.col("_first") - F.shiftleft(first_year, _POS_SHIFT)
-    return keyed.join(firsts, "_key", "inner").select(
-        "file_year", "row_pos",
-        ((F.shiftleft(F.col("file_year").cast("long"), _POS_SHIFT) + F.col("row_pos"))
-         == F.col("_first")).alias("keep"),
-        first_year.cast("smallint").alias("first_file_year"), first_pos.alias("first_row_pos"),
-        "copies")
+    position = packed_position(F.col("file_year"), F.col("row_pos"))
+    keyed = raw.select("file_year", "row_pos", position.alias("_position"),
+                       record_digest(raw, source_columns(raw)).alias("_digest"))
+    repeated = (keyed.groupBy("_digest").agg(F.struct(F.min("_position").alias("first"), F.count("*").alias("copies")).alias("_group"))
+                .where("_group.copies > 1"))
+    hot = repeated.orderBy(F.desc("_group.copies"), "_digest").limit(hot_records).withColumnRenamed("_group", "_hot")
+    spread = keyed.join(F.broadcast(hot), "_digest", "left").withColumn(
+        "_digest", F.when(F.col("_hot").isNull(), F.col("_digest")).otherwise(F.col("_position").cast("string").cast("binary")))
+    group = F.coalesce("_hot", "_group", F.struct(F.col("_position").alias("first"), F.lit(1).cast("long").alias("copies")))
+    first_year = F.shiftright(F.col("_found.first"), _POS_SHIFT)
+    return spread.join(repeated, "_digest", "left").withColumn("_found", group).select(
+        "file_year", "row_pos", (F.col("_position") == F.col("_found.first")).alias("keep"),
+        first_year.cast("smallint").alias("first_file_year"),
+        (F.col("_found.first") - F.shiftleft(first_year, _POS_SHIFT)).alias("first_row_pos"),
+        F.col("_found.copies").alias("copies"))
 
 
 # Ordered steps of the cleaning log.
@@ -260,48 +283,45 @@ LOG_STEPS = [
 ]
 
 
-def cleaning_log(raw: DataFrame, lookups: Lookups) -> DataFrame:
-    """Seventeen ordered (step_no, step, rows, decision) rows from one aggregation pass."""
-    recs = cleaned_records(raw, lookups)
+def log_counts(columns: list[str]) -> list[Column]:
+    """Counts over cleaned records that the log needs, all but the number of distinct types."""
     kept = F.col("created_at").isNotNull()
+    changed = F.col("case_summary").isNotNull() & (F.col("raw_case_summary") != F.col("case_summary"))
+    conditions = {
+        "trim_text": changed,
+        "merge_agency_names": F.col("agency_renamed"),
+        "merge_status_labels": F.col("status_renamed"),
+        "drop_unparseable_created": ~kept,
+        "flag_closed_before_created": kept & F.col("flag_closed_before_created"),
+        "open_cases": kept & ~F.col("is_closed"),
+        "zero_duration": kept & (F.col("hours_to_close") == 0),
+        "null_longitude_copy": kept & (F.col("coordinate_reason") == "copy"),
+        "null_outside_city": kept & (F.col("coordinate_reason") == "outside"),
+        "zero_coordinates": kept & (F.col("coordinate_reason") == "missing"),
+        "define_field_requests": kept & F.col("is_field_request"),
+        "write": kept,
+    }
+    return [*fill_counts(columns), F.coalesce(F.sum("copies"), F.lit(0)).alias("load"),
+            *[F.count_if(condition).alias(step) for step, condition in conditions.items()]]
 
-    def count_if(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
-
-    present = [c for c in SPARSE_COLUMNS if c in recs.columns]
-    agg = recs.agg(
-        F.sum("copies").cast("long").alias("load"),
-        F.count(F.lit(1)).alias("distinct_n"),
-        count_if(F.col("case_summary").isNotNull()
-                 & (F.col("raw_case_summary") != F.col("case_summary"))).alias("trim_text"),
-        *[F.count(F.col(c)).alias(f"fill_{c}") for c in present],
-        count_if(F.col("agency_renamed")).alias("merge_agency_names"),
-        count_if(F.col("status_renamed")).alias("merge_status_labels"),
-        count_if(~kept).alias("drop_unparseable_created"),
-        count_if(kept & F.col("flag_closed_before_created")).alias("flag_closed_before_created"),
-        count_if(kept & ~F.col("is_closed")).alias("open_cases"),
-        count_if(kept & (F.col("hours_to_close") == 0)).alias("zero_duration"),
-        count_if(kept & (F.col("coordinate_reason") == "copy")).alias("null_longitude_copy"),
-        count_if(kept & (F.col("coordinate_reason") == "outside")).alias("null_outside_city"),
-        count_if(kept & (F.col("coordinate_reason") == "missing")).alias("zero_coordinates"),
-        count_if(kept).alias("normalize_zip_and_districts"),
-        F.count_distinct(F.when(kept, F.col("request_type"))).alias("categorize_request_types"),
-        count_if(kept & F.col("is_field_request")).alias("define_field_requests"),
-        count_if(kept).alias("write"),
-    )
-    dropped_cols = sum(
-        [F.when(F.try_divide(F.col(f"fill_{c}").cast("double"), F.col("distinct_n"))
-                < F.lit(SPARSE_FILL_THRESHOLD), 1).otherwise(0) for c in present],
-        F.lit(0))
+
+def log_from_counts(counts: DataFrame) -> DataFrame:
+    """The seventeen rows of the log from one row of ``log_counts`` and ``categorize_request_types``."""
+    dropped = [F.when(is_sparse(F.col(c), F.col("records")), 1).otherwise(0) for c in SPARSE_COLUMNS if c in counts.columns]
     values = {
-        "drop_exact_duplicates": F.col("load") - F.col("distinct_n"),
-        "drop_empty_columns": dropped_cols.cast("long"),
+        "drop_exact_duplicates": F.col("load") - F.col("records"),
+        "drop_empty_columns": sum(dropped, F.lit(0)),
+        "normalize_zip_and_districts": F.col("write"),
     }
-    rows = [
-        F.struct(F.lit(i + 1).alias("step_no"), F.lit(step).alias("step"),
-                 values.get(step, F.col(step) if step != "load" else F.col("load"))
-                 .cast("long").alias("rows"),
-                 F.lit(decision).alias("decision"))
-        for i, (step, decision) in enumerate(LOG_STEPS)
-    ]
-    return agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    rows = [F.struct(F.lit(i).alias("step_no"), F.lit(step).alias("step"),
+                     (values[step] if step in values else F.col(step)).cast("long").alias("rows"),
+                     F.lit(decision).alias("decision"))
+            for i, (step, decision) in enumerate(LOG_STEPS, start=1)]
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def cleaning_log(raw: DataFrame, lookups: Lookups) -> DataFrame:
+    """Seventeen ordered (step_no, step, rows, decision) rows from one aggregation pass."""
+    records = cleaned_records(raw, lookups)
+    types = F.count_distinct(F.when(F.col("created_at").isNotNull(), F.col("request_type")))
+    return log_from_counts(records.agg(*log_counts(records.columns), types.alias("categorize_request_types")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +22,14 @@ from caseworks.tables import Lookups, read_table, spread_scan
 # same stored rows instead of re-running the cleaning (a lost executor costs
 # a re-read, not a recomputation of the whole lineage), and each job's scan
 # reads only its own columns with its filters pushed down.
-_SHARED: dict[tuple[str, str], dict] = {}
+_SHARED: dict[tuple[str, str, int], dict] = {}
 _LOCK = threading.RLock()
 
 
 def _shared(spark: SparkSession, data_dir: str) -> dict:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """Tables built from the present files of a folder; new, renamed or missing files start afresh."""
+    files = hash(tuple(sorted(read_table(spark, data_dir, "raw_requests").inputFiles())))
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), files)
     with _LOCK:
         return _SHARED.setdefault(key, {})
 
@@ -71,6 +75,20 @@ class CaseData:
                 shared[name] = self.spark.read.parquet(path)
             return shared[name]
 
+    @contextmanager
+    def sharing(self, **tables: DataFrame) -> Iterator[None]:
+        """Let all jobs on this folder read the given tables, and build what they share from them."""
+        shared = _shared(self.spark, self.data_dir)
+        with _LOCK:
+            before = dict(shared)
+            shared.clear()
+            shared.update({k: v for k, v in before.items() if k == "lookups"}, **tables)
+            try:
+                yield
+            finally:
+                shared.clear()
+                shared.update(before)
+
     @cached_property
     def requests(self) -> DataFrame:
         """The cleaned request table (fixed columns)."""

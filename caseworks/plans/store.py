@@ -10,7 +10,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caseworks.operators import cleaning
@@ -47,22 +47,38 @@ METRIC_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def write_clean_table(raw: DataFrame, lookups, path: str, keep_columns: list[str] | None = None) -> int:
-    """Write the cleaned requests as Parquet partitioned by created_year (overwrite); row count."""
-    obs = Observation("clean_rows")
-    table = cleaning.clean_requests(raw, lookups, keep_columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+def write_clean_table(raw: DataFrame, lookups, path: str, log_path: str | None = None) -> DataFrame:
+    """Clean raw records into a Parquet table partitioned by created_year (overwrite); the stored table.
+
+    Repeats are removed once: the distinct records are stored in the checkpoint
+    folder, and the fill rates of the sparse columns are counted on the way.
+    The counts of the cleaning log, which goes to ``log_path``, are taken in
+    the same manner while the cleaned table is written.
+    """
+    spark = raw.sparkSession
+    distinct, filled, counts = cleaning.distinct_records(raw), Observation("filled"), Observation("counts")
+    records_path = _run_dir(spark, "records")
+    distinct.observe(filled, *cleaning.fill_counts(distinct.columns)).write.parquet(records_path)
+    rates = spark.createDataFrame([Row(**filled.get)]).select(
+        *[(~cleaning.is_sparse(F.col(c), F.col("records"))).alias(c) for c in filled.get if c != "records"]).first()
+    keep = [c for c, kept in rates.asDict().items() if kept]
+
+    records = cleaning.with_clean_columns(spark.read.schema(distinct.schema).parquet(records_path), lookups)
+    table = (records.observe(counts, *cleaning.log_counts(records.columns)).where("created_at is not null")
+             .select(*cleaning.CLEAN_COLUMNS, *keep))
     (table.write.mode("overwrite").option("compression", "zstd")
      .partitionBy("created_year").parquet(path))
-    return int(obs.get["rows"])
+    stored = read_clean_table(spark, table, path)
+    if log_path:
+        types = stored.agg(F.count_distinct("request_type")).first()[0]
+        row = spark.createDataFrame([Row(**counts.get, categorize_request_types=types)])
+        cleaning.log_from_counts(row).coalesce(1).write.mode("overwrite").json(log_path)
+    return stored
 
 
 def read_clean_table(spark: SparkSession, like: DataFrame, path: str) -> DataFrame:
-    """A stored cleaned table with the column types of ``like``, the partition column's included."""
-    return spark.read.schema(like.schema).parquet(path)
-
-
-def write_cleaning_log(raw: DataFrame, lookups, path: str) -> None:
-    cleaning.cleaning_log(raw, lookups).repartition(1).write.mode("overwrite").json(path)
+    """A stored cleaned table with the columns of ``like``, the partition column's type included."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def refresh_year(spark: SparkSession, raw: DataFrame, lookups, table_path: str,
@@ -135,22 +151,21 @@ def export_bi_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def build_metric_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Clean, store, gate on quality checks, then materialise every metric table as Parquet.
 
-    Raises QualityGateError before any metric table is written when a check
+    All metrics read the tables of requests and placed requests that this
+    build has stored, not those of earlier jobs in the session. Raises QualityGateError before any metric table is written when a check
     fails. Returns (table_name, path, rows).
     """
     store_dir = store_dir or _run_dir(spark, "store")
     data = CaseData(spark, data_dir)
-    clean_path = os.path.join(store_dir, "requests")
-    clean_rows = write_clean_table(data.raw, data.lookups, clean_path)
-    write_cleaning_log(data.raw, data.lookups, os.path.join(store_dir, "cleaning_log"))
-    quality.gate(quality.quality_checks_job(spark, data_dir))
-    rows = [("requests", clean_path, clean_rows)]
-    for name, job in METRIC_TABLES.items():
-        path = os.path.join(store_dir, name)
-        obs = Observation(name)
-        job(spark, data_dir).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
-            "overwrite").parquet(path)
-        rows.append((name, path, int(obs.get["rows"])))
+    paths = {name: os.path.join(store_dir, name) for name in ("requests", "placed_requests", *METRIC_TABLES)}
+    requests = write_clean_table(data.raw, data.lookups, paths["requests"], os.path.join(store_dir, "cleaning_log"))
+    with data.sharing(requests=requests):
+        quality.gate(quality.quality_checks_job(spark, data_dir))
+        place.Places(spark, data_dir).placed.write.mode("overwrite").parquet(paths["placed_requests"])
+        with data.sharing(requests=requests, placed=spark.read.parquet(paths["placed_requests"])):
+            for name, job in METRIC_TABLES.items():
+                job(spark, data_dir).write.mode("overwrite").parquet(paths[name])
+    rows = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, "table_name string, path string, rows bigint")
 
 
@@ -169,7 +184,4 @@ def clean_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or _run_dir(spark, "clean")
     data = CaseData(spark, data_dir)
-    path, keep = os.path.join(out_dir, "requests"), cleaning.kept_sparse_columns(data.raw)
-    write_clean_table(data.raw, data.lookups, path, keep)
-    write_cleaning_log(data.raw, data.lookups, os.path.join(out_dir, "cleaning_log"))
-    return read_clean_table(spark, cleaning.clean_requests(data.raw, data.lookups, keep), path)
+    return write_clean_table(data.raw, data.lookups, os.path.join(out_dir, "requests"), os.path.join(out_dir, "cleaning_log"))

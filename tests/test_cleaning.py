@@ -56,3 +56,43 @@ def test_clean_job_stores_table_and_log(spark, odd_dir, scratch):
     assert table.count() == log["write"]
     assert dict(table.dtypes)["created_year"] == "smallint"
     assert "created_year=2025" in os.listdir(f"{scratch}/requests")
+
+
+def plain_marks(rows, columns):
+    """(keep, first copy, copies) of each record by its position."""
+    groups = {}
+    for r in rows:
+        groups.setdefault(tuple(r[c] or "" for c in columns), []).append((r["file_year"], r["row_pos"]))
+    return {at: (at == min(group), *min(group), len(group)) for group in groups.values() for at in group}
+
+
+@pytest.mark.parametrize("hot_records", [0, 2, 1000])
+def test_marks_equal_plain_groups(spark, hot_records):
+    values = ["", None, "1", ",", "1,", "a", "a ", "é"]
+    rows = [(2019 + i % 3, i, str(i), values[i % 8], values[i // 8 % 8]) for i in range(200)]
+    rows += [(2020, 1000 + i, None, "often", "same") for i in range(500)]
+    raw = spark.createDataFrame(rows, "file_year smallint, row_pos long, objectid string, agency string, topic string")
+    got = {(r.file_year, r.row_pos): tuple(r)[2:] for r in cleaning.mark_exact_duplicates(raw, hot_records).collect()}
+    assert got == plain_marks([r.asDict() for r in raw.collect()], ["agency", "topic"])
+
+
+def test_copies_of_a_frequent_record_are_spread(spark):
+    raw = spark.range(4000).selectExpr("cast(2020 as smallint) file_year", "id row_pos", "if(id < 3000, 'often', cast(id as string)) agency")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        marks = cleaning.mark_exact_duplicates(raw).where("copies = 3000")
+        tasks = [r["count"] for r in marks.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert sum(tasks) == 3000 and max(tasks) < 1000
+
+
+def test_stored_log_equals_the_log_of_one_pass(spark, odd_dir, scratch):
+    store.clean_requests_job(spark, odd_dir, scratch)
+    assert sorted(spark.read.json(f"{scratch}/cleaning_log").select("step_no", "step", "rows").collect()) == sorted(
+        cleaning_jobs.cleaning_log_job(spark, odd_dir).select("step_no", "step", "rows").collect())

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from caseworks.operators import cleaning
-from caseworks.plans import store
+from caseworks.plans import demand, store
 from caseworks.tables import Lookups, read_table
 
 
@@ -32,3 +34,19 @@ def test_export_writes_every_table(spark, small_dir, scratch):
     for r in manifest:
         back = spark.read.option("header", True).csv(r.path)
         assert back.count() == r.rows
+
+
+def test_build_reads_what_it_has_stored(spark, odd_dir, scratch):
+    """The metrics of a build come from the present files, also when earlier jobs have read others."""
+    data_dir, rows = os.path.join(scratch, "data"), read_table(spark, odd_dir, "raw_requests")
+    for name in ("neighborhoods", "label_renames", "status_labels", "agency_fallback", "category_rules", "published_targets"):
+        read_table(spark, odd_dir, name).write.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    rows.where("file_year < 2022").write.parquet(os.path.join(data_dir, "raw_requests.parquet"))
+    early = demand.agg_yearly(spark, data_dir).agg(F.sum("contacts")).first()[0]
+    rows.where("file_year >= 2022").write.mode("append").parquet(os.path.join(data_dir, "raw_requests.parquet"))
+    spark.catalog.refreshByPath(data_dir)
+    built = {r.table_name: r for r in store.build_metric_store(spark, data_dir, os.path.join(scratch, "store")).collect()}
+    total = spark.read.parquet(built["yearly"].path).agg(F.sum("contacts")).first()[0]
+    assert total == built["requests"].rows == built["placed_requests"].rows > early
+    assert "nbhd_id" in spark.read.parquet(built["placed_requests"].path).columns
+    assert set(built) == {"requests", "placed_requests", *store.METRIC_TABLES}
