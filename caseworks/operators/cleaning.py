@@ -190,7 +190,7 @@ def clean_cases(raw: DataFrame, lookups: Lookups) -> DataFrame:
 def fill_counts(columns: list[str]) -> list[Column]:
     """The number of records, as ``records``, and of filled values of each sparse column in ``columns``."""
     return [F.count(F.lit(1)).alias("records"),
-            *[F.count(clean_text(F.col(c))).alias(c) for c in SPARSE_COLUMNS if c in columns]]
+            *[F.count(F.when(F.col(c) != "", clean_text(F.col(c)))).alias(c) for c in SPARSE_COLUMNS if c in columns]]
 
 
 def is_sparse(filled: Column, records: Column) -> Column:
@@ -301,7 +301,8 @@ def log_counts(columns: list[str]) -> list[Column]:
         "define_field_requests": kept & F.col("is_field_request"),
         "write": kept,
     }
-    return [*fill_counts(columns), F.coalesce(F.sum("copies"), F.lit(0)).alias("load"),
+    return [F.count(F.lit(1)).alias("records"), *[F.count(c).alias(c) for c in SPARSE_COLUMNS if c in columns],
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("load"),
             *[F.count_if(condition).alias(step) for step, condition in conditions.items()]]
 
 

@@ -84,6 +84,23 @@ def _write_once(df: DataFrame, path: str) -> None:
         df.write.format("noop").mode("overwrite").save()
 
 
+def _claim(spark: SparkSession, out_dir: str) -> None:
+    """Reserve an output folder for the running stream; an error if it holds another stream's batches.
+
+    A stream with a new checkpoint counts its batches from 0 again. Its first
+    batches would be taken for those that are already there, and get lost.
+    """
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, "_stream"))
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    owners = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    if not owners:
+        files.mkdirs(context._jvm.org.apache.hadoop.fs.Path(folder, stream_id))
+    elif owners != [stream_id]:
+        raise ValueError(f"{out_dir} holds the batches of another stream; use its checkpoint or a new folder")
+
+
 def clean_batch(updates: DataFrame, src: list[str], lookups: Lookups) -> DataFrame:
     """Cleaned rows (intake columns plus ``created_ok``) of the records first seen in a batch."""
     new = updates.filter(F.col("_seen_first") == F.col("_seen_last"))
@@ -105,6 +122,7 @@ def start_clean_intake(raw: DataFrame, lookups: Lookups, out_dir: str, checkpoin
     src = cleaning.source_columns(raw)
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
+        _claim(updates.sparkSession, out_dir)
         updates = updates.persist()
         try:
             cleaned = clean_batch(updates, src, lookups).persist()
@@ -168,6 +186,7 @@ def start_daily_intake(cleaned: DataFrame, out_dir: str, checkpoint: str,
     """
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
+        _claim(updates.sparkSession, out_dir)
         _write_once(updates, os.path.join(out_dir, "updates", f"batch_id={batch_id}"))
 
     writer = (daily_totals(cleaned).writeStream.outputMode("update")

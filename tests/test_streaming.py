@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from caseworks.operators import cleaning
@@ -71,3 +73,17 @@ def test_stream_restart_and_replay(spark, odd_dir, scratch):
     quarantined = intake.read_quarantine(spark, out)
     unparsed = cleaning.cleaned_records(raw, lookups).filter(F.col("created_at").isNull())
     assert quarantined.count() == unparsed.count()
+
+
+def test_new_checkpoint_on_an_old_folder_is_an_error(spark, odd_dir, scratch):
+    raw = read_table(spark, odd_dir, "raw_requests")
+    lookups = Lookups.load(spark, odd_dir)
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "clean")
+    os.makedirs(landing)
+    land(raw.limit(20), landing, 0)
+    run_clean(spark, landing, raw.schema, lookups, out, os.path.join(scratch, "ckpt"))
+    rows = intake.read_clean_intake(spark, out).count()
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        run_clean(spark, landing, raw.schema, lookups, out, os.path.join(scratch, "new"))
+    run_clean(spark, landing, raw.schema, lookups, out, os.path.join(scratch, "ckpt"))
+    assert intake.read_clean_intake(spark, out).count() == rows > 0
