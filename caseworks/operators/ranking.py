@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Ranges for each doubling of a value: no range holds more than about 4 % of the numbers below it.
-RANGES_PER_DOUBLING = 16
+# Ranges for each doubling of a value. More would split large groups further, but weigh on small ones.
+RANGES_PER_DOUBLING = 2
 
 
 def value_range(value: Column) -> Column:
@@ -25,37 +25,44 @@ def value_range(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * RANGES_PER_DOUBLING)
 
 
-def value_counts_ranked(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """Per (group, distinct value): count ``c``, running count ``cum`` and group size ``n``."""
+def value_counts_ranked(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                        times_col: str | None = None) -> DataFrame:
+    """Per (group, distinct value): count ``_times``, running count ``_up_to`` and group size ``_size``.
+
+    ``times_col`` says how often a row counts; each counts once without it.
+    """
+    times = F.sum(times_col) if times_col else F.count(F.lit(1))
     counts = (df.filter(F.col(value_col).isNotNull())
-              .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("c"))
+              .groupBy(*group_cols, value_col).agg(times.alias("_times"))
               .withColumn("_range", value_range(F.col(value_col))))
     group = Window.partitionBy(*group_cols)
-    totals = counts.groupBy(*group_cols, "_range").agg(F.sum("c").alias("_in_range"))
+    totals = counts.groupBy(*group_cols, "_range").agg(F.sum("_times").alias("_in_range"))
     lower = F.sum("_in_range").over(group.orderBy("_range")) - F.col("_in_range")
     keys = [*group_cols, "_range"]
-    totals = totals.select(F.struct(*keys).alias("_key"), lower.alias("_lower"), F.sum("_in_range").over(group).alias("n"))
+    totals = totals.select(F.struct(*keys).alias("_key"), lower.alias("_lower"), F.sum("_in_range").over(group).alias("_size"))
     within = Window.partitionBy(*keys).orderBy(value_col)
-    return (counts.withColumn("_within", F.sum("c").over(within))
+    return (counts.withColumn("_within", F.sum("_times").over(within))
             .join(totals, F.struct(*keys).eqNullSafe(F.col("_key")))
-            .select(*group_cols, value_col, "c", (F.col("_lower") + F.col("_within")).alias("cum"), "n"))
+            .select(*group_cols, value_col, "_times", (F.col("_lower") + F.col("_within")).alias("_up_to"), "_size"))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Mapping[str, float], count_name: str | None = None) -> DataFrame:
+                    probs: Mapping[str, float], count_name: str | None = None,
+                    times_col: str | None = None) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, linearly interpolated at rank p*(n-1).
 
     Nulls are ignored; groups without values are absent. ``probs`` maps output
     column names to probabilities. The value at 0-based rank r is the
-    smallest distinct value whose running count exceeds r.
+    smallest distinct value whose running count exceeds r. ``times_col`` says
+    how often a row counts.
     """
-    ranked = value_counts_ranked(df, group_cols, value_col)
-    aggs: list[Column] = [F.first("n").alias("_n")]
+    ranked = value_counts_ranked(df, group_cols, value_col, times_col)
+    aggs: list[Column] = [F.first("_size").alias("_n")]
     for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("n") - 1)
+        pos = F.lit(float(p)) * (F.col("_size") - 1)
         lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-        aggs.append(F.min(F.when(F.col("cum") > lo_rank, F.col(value_col))).alias(f"_{name}_lo"))
-        aggs.append(F.min(F.when(F.col("cum") > hi_rank, F.col(value_col))).alias(f"_{name}_hi"))
+        aggs.append(F.min(F.when(F.col("_up_to") > lo_rank, F.col(value_col))).alias(f"_{name}_lo"))
+        aggs.append(F.min(F.when(F.col("_up_to") > hi_rank, F.col(value_col))).alias(f"_{name}_hi"))
     out = ranked.groupBy(*group_cols).agg(*aggs)
     cols = [F.col(c) for c in group_cols]
     for name, p in probs.items():
@@ -88,9 +95,9 @@ def wait_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     handling, since the other side holds one row per key.
     """
     ranked = value_counts_ranked(df, group_cols, value_col)
-    less = F.col("cum") - F.col("c")
-    pr = F.when(F.col("n") > 1, less / (F.col("n") - 1)).otherwise(F.lit(0.0))
-    cd = F.col("cum") / F.col("n")
+    less = F.col("_up_to") - F.col("_times")
+    pr = F.when(F.col("_size") > 1, less / (F.col("_size") - 1)).otherwise(F.lit(0.0))
+    cd = F.col("_up_to") / F.col("_size")
     scores = ranked.select(*group_cols, value_col, ((pr + cd) / 2).alias(out_col))
     return df.join(scores, on=[*group_cols, value_col], how="left")
 

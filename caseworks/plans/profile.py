@@ -15,8 +15,6 @@ VALUE_COUNT_COLUMNS = ["request_category", "status_group", "channel", "agency",
 # Values that count as empty when profiling raw fill rates.
 EMPTY_PLACEHOLDERS = ["0", "00000", "0.0"]
 ROLLING_MONTHS = 12
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 
 
 def status_cross_counts(requests: DataFrame) -> DataFrame:
@@ -133,13 +131,6 @@ def monthly_pivot(requests: DataFrame) -> DataFrame:
     return out.select("month", *[F.col(f"`{c}`").cast("long").alias(c) for c in order])
 
 
-def approx_distinct_addresses(requests: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact requests and sketch-estimated distinct addresses per (year, category)."""
-    return requests.groupBy(F.col("created_year").alias("year"), "request_category").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("incident_address_1", rsd).alias("addresses"))
-
-
 def status_cross_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, located rows and field requests per status group."""
     return status_cross_counts(CaseData(spark, data_dir).requests)
@@ -180,11 +171,6 @@ def monthly_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_pivot(CaseData(spark, data_dir).requests)
 
 
-def approx_distinct_addresses_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct incident addresses per year and category."""
-    return approx_distinct_addresses(CaseData(spark, data_dir).requests)
-
-
 # SQL statements (DuckDB) of the same tables over the cleaned requests.
 STATUS_CROSS_COUNTS_SQL = """
 SELECT status_group, count(*) AS rows, count(*) FILTER (WHERE has_location) AS with_location,
