@@ -149,7 +149,7 @@ class Places:
         return metrics.join(geo, "nbhd_id", "inner").select(
             "nbhd_id",
             F.format_string('{"type":"Feature","properties":%s,"geometry":%s}',
-                            F.to_json(F.struct(*props)), F.col("geometry")).alias("feature"))
+                            F.to_json(F.struct(*props), {"ignoreNullFields": "false"}), F.col("geometry")).alias("feature"))
 
     def wait_poverty_correlation(self, min_n: int = MIN_RANKED_REQUESTS) -> DataFrame:
         rows = self.neighborhood_metrics().filter(F.col("ranked_requests") >= min_n)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caseworks.operators import cleaning
+from caseworks.operators.ordering import write_in_order
 from caseworks.plans import channel, demand, kpi, place, profile, quality, resolution
 from caseworks.plans.context import CaseData
 from caseworks.session import scratch_path
@@ -132,15 +133,17 @@ def export_bi_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
         ("cleaning_log", write_csv(cleaning.cleaning_log(places.data.raw, places.data.lookups),
                                    os.path.join(out_dir, "cleaning_log"))),
     ]
+    # Areas in the order of their waits, those without a wait last.
+    ranked = os.path.join(out_dir, "neighborhoods_by_wait")
+    write_in_order(places.neighborhood_metrics(), ranked, F.desc_nulls_last("wait_index"), "nbhd_id")
+    extra.append(("neighborhoods_by_wait", spark.read.option("header", True).csv(ranked).count()))
     features = places.geojson_features()
     geo_path = os.path.join(out_dir, "neighborhoods_metrics_geojson")
     obs = Observation("features")
     # One FeatureCollection document: header line, one feature per line, footer line.
-    lines = features.observe(obs, F.count(F.lit(1)).alias("rows")).orderBy("nbhd_id").select(
-        F.col("feature").alias("value"))
-    doc = lines.agg(F.concat(F.lit('{"type":"FeatureCollection","features":[\n'),
-                             F.array_join(F.collect_list("value"), ",\n"), F.lit("\n]}"))
-                    .alias("value"))
+    ordered = F.sort_array(F.collect_list(F.struct("nbhd_id", "feature")))["feature"]
+    doc = features.observe(obs, F.count(F.lit(1)).alias("rows")).agg(
+        F.concat(F.lit('{"type":"FeatureCollection","features":[\n'), F.array_join(ordered, ",\n"), F.lit("\n]}")).alias("value"))
     doc.repartition(1).write.mode("overwrite").text(geo_path)
     extra.append(("neighborhoods_metrics_geojson", int(obs.get["rows"])))
     rows = [(r.table_name, r.path, r.rows) for r in manifest]

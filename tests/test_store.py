@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -29,11 +30,15 @@ def test_refresh_year_is_repeatable(spark, odd_dir, scratch):
 
 def test_export_writes_every_table(spark, small_dir, scratch):
     out = os.path.join(scratch, "exports")
-    manifest = store.export_metric_csv(spark, small_dir, out).collect()
-    assert {r.table_name for r in manifest} == set(store.METRIC_TABLES)
+    manifest = store.export_bi_files(spark, small_dir, out).collect()
+    shapes = next(r for r in manifest if r.table_name == "neighborhoods_metrics_geojson")
+    manifest.remove(shapes)
+    assert {r.table_name for r in manifest} == set(store.METRIC_TABLES) | {"neighborhood_polygons", "cleaning_log", "neighborhoods_by_wait"}
     for r in manifest:
         back = spark.read.option("header", True).csv(r.path)
         assert back.count() == r.rows
+    text = "".join(r.value for r in spark.read.text(shapes.path).collect())
+    assert shapes.rows == len(json.loads(text)["features"]) == read_table(spark, small_dir, "neighborhoods").count()
 
 
 def test_build_reads_what_it_has_stored(spark, odd_dir, scratch):
