@@ -181,10 +181,14 @@ def with_clean_columns(records: DataFrame, lookups: Lookups) -> DataFrame:
     return annotate(records, lookups).withColumn("request_id", request_id(F.col("file_year"), F.col("row_pos")))
 
 
+def cleaned_requests(records: DataFrame, lookups: Lookups) -> DataFrame:
+    """The cleaned request table (fixed columns) from distinct records."""
+    return with_clean_columns(records, lookups).filter(F.col("created_at").isNotNull()).select(*CLEAN_COLUMNS)
+
+
 def clean_cases(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """The cleaned request table (fixed columns), one row per kept record."""
-    return cleaned_records(raw, lookups).filter(F.col("created_at").isNotNull()).select(
-        *CLEAN_COLUMNS)
+    return cleaned_requests(distinct_records(raw), lookups)
 
 
 def fill_counts(columns: list[str]) -> list[Column]:
@@ -198,9 +202,8 @@ def is_sparse(filled: Column, records: Column) -> Column:
     return F.coalesce(F.try_divide(filled.cast("double"), records) < SPARSE_FILL_THRESHOLD, F.lit(True))
 
 
-def sparse_fill_rates(raw: DataFrame) -> DataFrame:
-    """Fill rate of each sparse column after exact-repeat removal (one row per column)."""
-    records = distinct_records(raw)
+def sparse_fill_rates(records: DataFrame) -> DataFrame:
+    """Fill rate of each sparse column over distinct records (one row per column)."""
     counts = records.agg(*fill_counts(records.columns))
     return counts.select("records", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("filled")) for c in counts.columns[1:]])).alias("s")).select(
@@ -210,7 +213,7 @@ def sparse_fill_rates(raw: DataFrame) -> DataFrame:
 
 def kept_sparse_columns(raw: DataFrame) -> list[str]:
     """Sparse columns filled often enough to stay in the cleaned table (five numbers collected)."""
-    return [r.column_name for r in sparse_fill_rates(raw).collect() if not r.dropped]
+    return [r.column_name for r in sparse_fill_rates(distinct_records(raw)).collect() if not r.dropped]
 
 
 def clean_requests(raw: DataFrame, lookups: Lookups,
@@ -321,8 +324,8 @@ def log_from_counts(counts: DataFrame) -> DataFrame:
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def cleaning_log(raw: DataFrame, lookups: Lookups) -> DataFrame:
-    """Seventeen ordered (step_no, step, rows, decision) rows from one aggregation pass."""
-    records = cleaned_records(raw, lookups)
+def cleaning_log(records: DataFrame, lookups: Lookups) -> DataFrame:
+    """Seventeen ordered (step_no, step, rows, decision) rows from one pass over distinct records."""
+    records = with_clean_columns(records, lookups)
     types = F.count_distinct(F.when(F.col("created_at").isNotNull(), F.col("request_type")))
     return log_from_counts(records.agg(*log_counts(records.columns), types.alias("categorize_request_types")))

@@ -10,6 +10,7 @@ added, so that several tasks sort a large group and none holds all of it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +27,13 @@ def value_range(value: Column) -> Column:
 
 
 def value_counts_ranked(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                        times_col: str | None = None) -> DataFrame:
+                        times_col: str | None = None, needed: Column | None = None) -> DataFrame:
     """Per (group, distinct value): count ``_times``, running count ``_up_to`` and group size ``_size``.
 
     ``times_col`` says how often a row counts; each counts once without it.
+    Only the ranges for which ``needed`` holds are sorted and returned; it may
+    use ``_lower`` and ``_in_range``, the numbers of smaller values and of
+    those in the range, and ``_size``.
     """
     times = F.sum(times_col) if times_col else F.count(F.lit(1))
     counts = (df.filter(F.col(value_col).isNotNull())
@@ -39,10 +43,12 @@ def value_counts_ranked(df: DataFrame, group_cols: Sequence[str], value_col: str
     totals = counts.groupBy(*group_cols, "_range").agg(F.sum("_times").alias("_in_range"))
     lower = F.sum("_in_range").over(group.orderBy("_range")) - F.col("_in_range")
     keys = [*group_cols, "_range"]
-    totals = totals.select(F.struct(*keys).alias("_key"), lower.alias("_lower"), F.sum("_in_range").over(group).alias("_size"))
+    totals = totals.select(F.struct(*keys).alias("_key"), "_in_range", lower.alias("_lower"), F.sum("_in_range").over(group).alias("_size"))
+    if needed is not None:
+        totals = totals.where(needed)
     within = Window.partitionBy(*keys).orderBy(value_col)
-    return (counts.withColumn("_within", F.sum("_times").over(within))
-            .join(totals, F.struct(*keys).eqNullSafe(F.col("_key")))
+    return (counts.join(totals, F.struct(*keys).eqNullSafe(F.col("_key")))
+            .withColumn("_within", F.sum("_times").over(within))
             .select(*group_cols, value_col, "_times", (F.col("_lower") + F.col("_within")).alias("_up_to"), "_size"))
 
 
@@ -56,13 +62,17 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     smallest distinct value whose running count exceeds r. ``times_col`` says
     how often a row counts.
     """
-    ranked = value_counts_ranked(df, group_cols, value_col, times_col)
+    def ranks(p: float) -> tuple[Column, Column]:
+        at = F.lit(float(p)) * (F.col("_size") - 1)
+        return F.floor(at), F.ceil(at)
+
+    needed = reduce(Column.__or__, [(rank >= F.col("_lower")) & (rank < F.col("_lower") + F.col("_in_range"))
+                                    for p in probs.values() for rank in ranks(p)])
+    ranked = value_counts_ranked(df, group_cols, value_col, times_col, needed)
     aggs: list[Column] = [F.first("_size").alias("_n")]
     for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_size") - 1)
-        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-        aggs.append(F.min(F.when(F.col("_up_to") > lo_rank, F.col(value_col))).alias(f"_{name}_lo"))
-        aggs.append(F.min(F.when(F.col("_up_to") > hi_rank, F.col(value_col))).alias(f"_{name}_hi"))
+        for end, rank in zip(("lo", "hi"), ranks(p)):
+            aggs.append(F.min(F.when(F.col("_up_to") > rank, F.col(value_col))).alias(f"_{name}_{end}"))
     out = ranked.groupBy(*group_cols).agg(*aggs)
     cols = [F.col(c) for c in group_cols]
     for name, p in probs.items():

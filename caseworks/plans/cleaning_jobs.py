@@ -100,10 +100,10 @@ def drop_exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_sparse_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill rates of the five sparse source columns and which the cleaned table drops."""
-    return cleaning.sparse_fill_rates(CaseData(spark, data_dir).raw)
+    return cleaning.sparse_fill_rates(CaseData(spark, data_dir).records)
 
 
 def cleaning_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered audit log of how many rows each cleaning decision touched."""
     data = CaseData(spark, data_dir)
-    return cleaning.cleaning_log(data.raw, data.lookups)
+    return cleaning.cleaning_log(data.records, data.lookups)

@@ -82,17 +82,27 @@ class CaseData:
         with _LOCK:
             before = dict(shared)
             shared.clear()
-            shared.update({k: v for k, v in before.items() if k == "lookups"}, **tables)
+            shared.update({k: v for k, v in before.items() if k in ("lookups", "records")}, **tables)
             try:
                 yield
             finally:
                 shared.clear()
                 shared.update(before)
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """The raw records without exact repeats, each with its number of copies."""
+        return self.shared_table("records", lambda: cleaning.distinct_records(self.raw))
+
     @cached_property
     def requests(self) -> DataFrame:
         """The cleaned request table (fixed columns)."""
-        return self.shared_table("requests", lambda: cleaning.clean_cases(self.raw, self.lookups))
+        return self.shared_table("requests", lambda: cleaning.cleaned_requests(self.records, self.lookups))
+
+    def share_requests(self, table: DataFrame) -> None:
+        """Let later jobs read a cleaned table that this session has stored, unless they have one."""
+        with _LOCK:
+            _shared(self.spark, self.data_dir).setdefault("requests", table.select(*cleaning.CLEAN_COLUMNS))
 
     @property
     def field(self) -> DataFrame:

@@ -48,24 +48,16 @@ METRIC_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def write_clean_table(raw: DataFrame, lookups, path: str, log_path: str | None = None) -> DataFrame:
-    """Clean raw records into a Parquet table partitioned by created_year (overwrite); the stored table.
+def write_clean_table(records: DataFrame, lookups, path: str, log_path: str | None = None) -> DataFrame:
+    """Clean distinct records into a Parquet table partitioned by created_year (overwrite); the stored table.
 
-    Repeats are removed once: the distinct records are stored in the checkpoint
-    folder, and the fill rates of the sparse columns are counted on the way.
-    The counts of the cleaning log, which goes to ``log_path``, are taken in
-    the same manner while the cleaned table is written.
+    The counts of the cleaning log, which goes to ``log_path``, are taken
+    while the table is written.
     """
-    spark = raw.sparkSession
-    distinct, filled, counts = cleaning.distinct_records(raw), Observation("filled"), Observation("counts")
-    records_path = _run_dir(spark, "records")
-    distinct.observe(filled, *cleaning.fill_counts(distinct.columns)).write.parquet(records_path)
-    rates = spark.createDataFrame([Row(**filled.get)]).select(
-        *[(~cleaning.is_sparse(F.col(c), F.col("records"))).alias(c) for c in filled.get if c != "records"]).first()
-    keep = [c for c, kept in rates.asDict().items() if kept]
-
-    records = cleaning.with_clean_columns(spark.read.schema(distinct.schema).parquet(records_path), lookups)
-    table = (records.observe(counts, *cleaning.log_counts(records.columns)).where("created_at is not null")
+    spark, counts = records.sparkSession, Observation("counts")
+    keep = [r.column_name for r in cleaning.sparse_fill_rates(records).where("not dropped").collect()]
+    cleaned = cleaning.with_clean_columns(records, lookups)
+    table = (cleaned.observe(counts, *cleaning.log_counts(cleaned.columns)).where("created_at is not null")
              .select(*cleaning.CLEAN_COLUMNS, *keep))
     (table.write.mode("overwrite").option("compression", "zstd")
      .partitionBy("created_year").parquet(path))
@@ -130,7 +122,7 @@ def export_bi_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     extra = [
         ("neighborhood_polygons", write_csv(places.polygon_vertices(),
                                             os.path.join(out_dir, "neighborhood_polygons"))),
-        ("cleaning_log", write_csv(cleaning.cleaning_log(places.data.raw, places.data.lookups),
+        ("cleaning_log", write_csv(cleaning.cleaning_log(places.data.records, places.data.lookups),
                                    os.path.join(out_dir, "cleaning_log"))),
     ]
     # Areas in the order of their waits, those without a wait last.
@@ -161,7 +153,7 @@ def build_metric_store(spark: SparkSession, data_dir: str, store_dir: str | None
     store_dir = store_dir or _run_dir(spark, "store")
     data = CaseData(spark, data_dir)
     paths = {name: os.path.join(store_dir, name) for name in ("requests", "placed_requests", *METRIC_TABLES)}
-    requests = write_clean_table(data.raw, data.lookups, paths["requests"], os.path.join(store_dir, "cleaning_log"))
+    requests = write_clean_table(data.records, data.lookups, paths["requests"], os.path.join(store_dir, "cleaning_log"))
     with data.sharing(requests=requests):
         quality.gate(quality.quality_checks_job(spark, data_dir))
         place.Places(spark, data_dir).placed.write.mode("overwrite").parquet(paths["placed_requests"])
@@ -176,7 +168,7 @@ def refresh_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned table, then refresh created year 2025 from its extract; the stored table."""
     data = CaseData(spark, data_dir)
     path = os.path.join(_run_dir(spark, "refresh"), "requests")
-    write_clean_table(data.raw, data.lookups, path)
+    write_clean_table(data.records, data.lookups, path)
     return refresh_year(spark, data.raw, data.lookups, path, DEFAULT_REFRESH_YEAR)
 
 
@@ -185,6 +177,9 @@ def clean_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Both are overwritten, so a rerun after a stop never appends.
     """
-    out_dir = out_dir or _run_dir(spark, "clean")
-    data = CaseData(spark, data_dir)
-    return write_clean_table(data.raw, data.lookups, os.path.join(out_dir, "requests"), os.path.join(out_dir, "cleaning_log"))
+    data, folder = CaseData(spark, data_dir), out_dir or _run_dir(spark, "clean")
+    table = write_clean_table(data.records, data.lookups, os.path.join(folder, "requests"), os.path.join(folder, "cleaning_log"))
+    if out_dir is None:
+        # Nobody else writes to the folder of this run, so that later jobs can rely on it.
+        data.share_requests(table)
+    return table

@@ -167,7 +167,7 @@ def test_profiles_of_raw_records(spark, data):
         for y, own in grouped(data.raw, lambda r: r["file_year"]).items() for c in columns}, 2)
     distinct = {tuple(v or "" for k, v in r.items() if k not in ("file_year", "row_pos", "objectid")): r for r in data.raw}.values()
     rates = {c: share(plain_text(r[c]) is not None for r in distinct) for c in cleaning.SPARSE_COLUMNS}
-    check(cleaning.sparse_fill_rates(data.places.data.raw), {c: (rate, rate < 0.001) for c, rate in rates.items()})
+    check(cleaning.sparse_fill_rates(data.places.data.records), {c: (rate, rate < 0.001) for c, rate in rates.items()})
 
 
 def test_places(spark, data):

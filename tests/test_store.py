@@ -16,7 +16,7 @@ def test_refresh_year_is_repeatable(spark, odd_dir, scratch):
     raw = read_table(spark, odd_dir, "raw_requests")
     lookups = Lookups.load(spark, odd_dir)
     path = os.path.join(scratch, "requests")
-    store.write_clean_table(raw, lookups, path)
+    store.write_clean_table(cleaning.distinct_records(raw), lookups, path)
     want = cleaning.clean_requests(raw, lookups)
     year = max(r.created_year for r in want.select("created_year").distinct().collect())
     first = store.refresh_year(spark, raw, lookups, path, year)
