@@ -53,14 +53,17 @@ class Places:
     def top(self) -> DataFrame:
         return shared_top_types(self.data)
 
-    @property
+    @cached_property
     def wait_ranked(self) -> DataFrame:
-        closed = self.placed.filter(F.col("is_field_request") & F.col("is_closed")
-                                    & F.col("hours_to_close").isNotNull())
-        rows = of_top_types(closed, self.top).withColumn("year", F.col("created_year"))
-        ranked = wait_percentiles(rows, ["request_type", "year"], "hours_to_close")
-        return ranked.select("request_id", "nbhd_id", "council_district", "request_type", "year",
-                             "hours_to_close", "wait_pct")
+        """The wait percentile of each closed request of a top type; stored once, as most place tables read it."""
+        def ranked() -> DataFrame:
+            closed = self.placed.filter(F.col("is_field_request") & F.col("is_closed")
+                                        & F.col("hours_to_close").isNotNull())
+            rows = of_top_types(closed, self.top).withColumn("year", F.col("created_year"))
+            return wait_percentiles(rows, ["request_type", "year"], "hours_to_close").select(
+                "request_id", "nbhd_id", "council_district", "request_type", "year", "hours_to_close", "wait_pct")
+
+        return self.data.shared_table("wait_ranked", ranked)
 
     def assignments(self) -> DataFrame:
         return self.placed.select("request_id", "nbhd_id", "neighborhood")
