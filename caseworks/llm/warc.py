@@ -138,11 +138,20 @@ def revisits(written: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFram
             .select("archive", "place", F.col("first.page_id").alias("refers_to")))
 
 
+def in_own_tasks(archives: DataFrame) -> DataFrame:
+    """Rows of archives, dealt out over as many tasks as there are archives.
+
+    The rows are tiny. Dealt out by a key, Spark would merge them into one task.
+    """
+    return archives.repartition(max(archives.count(), 1))
+
+
 def normalise(written: DataFrame, folder: str, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Rewrite each whole-stream archive with one member per record.
 
     Returns the index (archive, page_id, start, length), which also lies
-    beside each archive as a tab-separated file ending in .idx.
+    beside each archive as a tab-separated file ending in .idx. The streams
+    stay, so that a task can be repeated; ``discard_streams`` deletes them.
     """
     repeats = revisits(written, min_bytes).groupBy("archive").agg(
         F.collect_list(F.struct("place", "refers_to")).alias("repeats"))
@@ -166,12 +175,25 @@ def normalise(written: DataFrame, folder: str, min_bytes: int = MIN_REVISIT_BYTE
                         start += len(member)
                 with filesystem.open_output_stream(f"{path}/{name}.idx", compression=None) as sidecar:
                     sidecar.write("".join(f"{p}\t{s}\t{n}\n" for p, s, n in index).encode())
-                filesystem.delete_file(f"{path}/{row['archive']}")
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name] * len(index), pa.string()), *(pa.array([r[c] for r in index], pa.int64()) for c in range(3))],
                     names=["archive", "page_id", "start", "length"])
 
-    return work.repartition(F.col("archive")).mapInArrow(run, "archive string, page_id long, start long, length long")
+    return in_own_tasks(work).mapInArrow(run, "archive string, page_id long, start long, length long")
+
+
+def discard_streams(written: DataFrame, folder: str) -> None:
+    """Delete the whole-stream archives that ``write_streams`` has written, once they are normalised."""
+    def run(batches):
+        filesystem, path = open_folder(folder)
+        for batch in batches:
+            for name in batch.column("archive").to_pylist():
+                # A repeated task finds some of its files gone.
+                if filesystem.get_file_info(f"{path}/{name}").type == fs.FileType.File:
+                    filesystem.delete_file(f"{path}/{name}")
+            yield batch
+
+    written.select("archive").distinct().mapInArrow(run, "archive string").write.format("noop").mode("overwrite").save()
 
 
 def read_records(archives: DataFrame, folder: str) -> DataFrame:
@@ -204,7 +226,7 @@ def read_records(archives: DataFrame, folder: str) -> DataFrame:
                         (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()))],
                     names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return archives.select("archive").distinct().repartition(F.col("archive")).mapInArrow(
+    return in_own_tasks(archives.select("archive").distinct()).mapInArrow(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
@@ -212,7 +234,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages as normalised archives below ``folder``; returns their index."""
     filesystem, path = open_folder(folder)
     filesystem.create_dir(path, recursive=True)
-    return stored(normalise(stored(write_streams(pages, folder), "streams"), folder), "archive-index")
+    streams = stored(write_streams(pages, folder), "streams")
+    index = stored(normalise(streams, folder), "archive-index")
+    discard_streams(streams, folder)
+    return index
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

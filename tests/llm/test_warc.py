@@ -4,8 +4,12 @@ import base64
 import glob
 import gzip
 import hashlib
+import os
 
-from caseworks.llm.warc import read_records, write_archives
+from pyspark.sql import functions as F
+
+from caseworks.llm.storage import stored
+from caseworks.llm.warc import discard_streams, normalise, read_records, write_archives, write_streams
 
 SCHEMA = "page_id long, url string, html string, record_type string"
 PAGES = [(5, "http://a", "<p>é</p>", "x"), (2, "http://b", "<p>é</p>", None), (9, None, None, "x"), (7, "http://c\r\nX: y", "", "x"),
@@ -34,6 +38,21 @@ def test_round_trip(spark, scratch):
     assert sum(x.count(b"WARC-Record-ID") for x in whole) == len(PAGES)
 
 
+def test_normaliser_runs_again_and_in_many_tasks(spark, scratch):
+    folder = f"file://{scratch}/archives"
+    os.makedirs(f"{scratch}/archives")
+    pages = spark.createDataFrame([(i, "http://a", f"<p>{i % 50}</p>", "x") for i in range(200)], SCHEMA).repartition(8)
+    streams = stored(write_streams(pages, folder), "streams")
+    index = normalise(streams, folder)
+    # Spark computes the index anew each time, as it does after an executor is lost.
+    for _ in range(2):
+        assert sorted(r.page_id for r in index.collect()) == list(range(200))
+    assert index.groupBy(F.spark_partition_id()).count().count() > 2
+    discard_streams(streams, folder)
+    discard_streams(streams, folder)
+    assert not glob.glob(f"{scratch}/archives/stream-*")
+
+
 def test_odd_rows(spark, scratch):
     folder = f"file://{scratch}/archives"
     rows = [(None, None, "same", "x"), (3, None, "same", "x"), (3, None, "same", "x")]
