@@ -8,6 +8,7 @@ dual coordinate descent. A logistic curve turns margins into scores.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -116,6 +117,14 @@ def _logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches in slices of bounded text size and number of texts."""
+    for batch in batches:
+        for part in text_slices(batch):
+            for at in range(0, part.num_rows, TEXTS_AT_ONCE):
+                yield part.slice(at, TEXTS_AT_ONCE)
+
+
 def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> QualityModel:
     """Fit on ``labels`` (doc_id, quality): at most ``max_texts`` of them, by a hash of the id."""
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
@@ -123,15 +132,13 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXT
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
 
     def run(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                texts, features = text_features(part)
-                bounds = np.searchsorted(texts, np.arange(part.num_rows + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.string()), part.column("quality").cast(pa.int32()),
-                     pa.array([features[a:b].astype("<u2").tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
-                    names=["doc_id", "quality", "features"])
+        for part in _parts(batches):
+            texts, features = text_features(part)
+            bounds = np.searchsorted(texts, np.arange(part.num_rows + 1))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").cast(pa.string()), part.column("quality").cast(pa.int32()),
+                 pa.array([features[a:b].astype("<u2").tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
+                names=["doc_id", "quality", "features"])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .mapInArrow(run, "doc_id string, quality int, features binary").toArrow()
@@ -143,11 +150,9 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXT
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """(doc_id, score): how likely each text is good; null and empty texts are scored alike."""
     def run(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                scores = model.scores(*text_features(part), part.num_rows)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
+        for part in _parts(batches):
+            scores = model.scores(*text_features(part), part.num_rows)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
