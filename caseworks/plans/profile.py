@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseworks.functions.text import clean_text
-from caseworks.operators.cleaning import NON_SOURCE_COLUMNS
 from caseworks.operators.ranking import count_where
 from caseworks.plans.context import CaseData
 
