@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space the cleaning collapses: space, tab, line breaks, vertical tab,
-# form feed and the non-breaking space U+00A0.
-_WHITE_SPACE_RUN = "[ \\t\\n\\r\\u000B\\f\\u00A0]+"
+# White space the cleaning collapses besides spaces: tab, line breaks, vertical
+# tab, form feed and the non-breaking space U+00A0.
+_OTHER_SPACE = "\t\n\r\u000B\f\u00A0"
 
 
 def clean_text(col: Column | str) -> Column:
     """Collapse white-space runs to one space, trim, and turn blanks into null."""
     c = F.col(col) if isinstance(col, str) else col
-    collapsed = F.regexp_replace(c, _WHITE_SPACE_RUN, " ")
+    spaced = F.translate(c, _OTHER_SPACE, " " * len(_OTHER_SPACE))
+    # Few texts have runs, and looking for one is much cheaper than a regular expression.
+    collapsed = F.when(spaced.contains("  "), F.regexp_replace(spaced, " +", " ")).otherwise(spaced)
     return F.nullif(F.trim(collapsed), F.lit(""))
 
 

@@ -1,12 +1,14 @@
 """Cleaning raw extract records into the request table every metric reads.
 
 All rules are column expressions evaluated inside generated code; the only
-shuffle is the exact-repeat removal, an aggregation keyed on every source
-column that collapses copies map-side before the exchange.
+shuffle is the exact-repeat removal, which moves a hash of each record and
+the whole content only of records that may have copies.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from caseworks.functions import labels
 from caseworks.functions.places import coordinate_reason, to_finite_double
 from caseworks.functions.text import clean_text, normalize_district, normalize_zip, yes_no
 from caseworks.functions.timestamps import hours_between, month_start, parse_local_timestamp
+from caseworks.session import scratch_path
 from caseworks.tables import Lookups
 
 # Columns of a raw record that are not part of its content.
@@ -139,14 +142,39 @@ def record_key(df: DataFrame, columns: list[str]) -> Column:
     return F.array(*[F.coalesce(F.col(c), F.lit("")) for c in columns])
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
+# Hashes of repeated records that are sent to every task, some 100 MB; with more of them all records are grouped.
+MAX_REPEATED_HASHES = 4_000_000
+
+
+def distinct_records(raw: DataFrame, max_repeated: int = MAX_REPEATED_HASHES) -> DataFrame:
     """One row per distinct source record, with its earliest position and copy count.
 
     Records are equal when every source column is equal, blank equal to null,
     judged on the raw text before any trimming. The earliest copy (lowest
-    file_year, then row_pos) gives the position. One aggregation on a single
-    array key: partial aggregation folds copies before the shuffle, so a hot
-    record costs little, and the key keeps the generated code small.
+    file_year, then row_pos) gives the position.
+
+    Only hashes of all records are shuffled. A record whose hash occurs once
+    has no copy and stays where it is; the others, few in most tables, are
+    compared by their whole content.
+    """
+    src = source_columns(raw)
+    hashed = raw.withColumn("_hash", F.xxhash64(*[F.coalesce(F.col(c), F.lit("")) for c in src]))
+    path = scratch_path(raw.sparkSession, f"repeated-{uuid.uuid4().hex}")
+    hashed.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash").write.parquet(path)
+    repeated = raw.sparkSession.read.schema("_hash long").parquet(path)
+    if repeated.count() > max_repeated:
+        return grouped_records(raw)
+    single = hashed.join(F.broadcast(repeated), "_hash", "left_anti").select(
+        F.col("file_year").cast("smallint").alias("file_year"), F.col("row_pos").cast("long").alias("row_pos"),
+        F.lit(1).cast("long").alias("copies"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in src])
+    return single.unionByName(grouped_records(hashed.join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash")))
+
+
+def grouped_records(raw: DataFrame) -> DataFrame:
+    """The rows of ``distinct_records`` from one aggregation keyed on the whole content.
+
+    Partial aggregation folds copies before the shuffle, so a hot record costs
+    little, and a single array key keeps the generated code small.
     """
     src = source_columns(raw)
     grouped = raw.groupBy(record_key(raw, src).alias("_key")).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseworks.operators import cleaning
-from caseworks.session import checkpoint_dir
+from caseworks.session import SPLIT_METHODS, checkpoint_dir, settings
 from caseworks.tables import Lookups, read_table, spread_scan
 
 # Cleaned tables and lookups already built in this process, per Spark session
@@ -71,7 +71,8 @@ class CaseData:
             if name not in shared:
                 path = os.path.join(checkpoint_dir(self.spark),
                                     f"caseworks-{name}-{uuid.uuid4().hex}")
-                build().write.mode("errorifexists").parquet(path)
+                with settings(self.spark, SPLIT_METHODS):
+                    build().write.mode("errorifexists").option("compression", "zstd").parquet(path)
                 shared[name] = self.spark.read.parquet(path)
             return shared[name]
 

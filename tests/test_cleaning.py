@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import diff_frames, duck_connection
 from caseworks import sql_statements
+from caseworks.functions.text import clean_text
 from caseworks.operators import cleaning
 from caseworks.plans import cleaning_jobs, store
 from caseworks.tables import Lookups, read_table
@@ -96,3 +97,20 @@ def test_stored_log_equals_the_log_of_one_pass(spark, odd_dir, scratch):
     store.clean_requests_job(spark, odd_dir, scratch)
     assert sorted(spark.read.json(f"{scratch}/cleaning_log").select("step_no", "step", "rows").collect()) == sorted(
         cleaning_jobs.cleaning_log_job(spark, odd_dir).select("step_no", "step", "rows").collect())
+
+
+def test_records_without_copies_are_not_shuffled(spark):
+    rows = [(2020, 4, "a", None), (2019, 7, "a", ""), (2019, 7, "a", ""), (2020, 1, "", "a"), (2020, 2, "b", "c"), (2020, 3, None, None)]
+    raw = spark.createDataFrame(rows, "file_year smallint, row_pos long, case_summary string, agency string")
+    want = [(2019, 7, 3, "a", ""), (2020, 1, 1, "", "a"), (2020, 2, 1, "b", "c"), (2020, 3, 1, "", "")]
+    for most in (0, 10):
+        assert sorted(map(tuple, cleaning.distinct_records(raw, most).collect())) == want
+    single = raw.where("file_year = 2020")
+    plan = cleaning.distinct_records(single)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and cleaning.distinct_records(single).count() == 4
+
+
+def test_white_space_runs_become_one_space(spark):
+    texts = [" a\t\n b\u00a0", "a  b", "\u000b\f\r", "a b", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(clean_text("t"))
+    assert [r[0] for r in df.collect()] == ["a b", "a b", None, "a b", None, None]
