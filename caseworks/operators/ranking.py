@@ -18,34 +18,47 @@ from pyspark.sql import functions as F
 
 # Ranges for each doubling of a value. More would split large groups further, but weigh on small ones.
 RANGES_PER_DOUBLING = 2
+# The same where only the counts of ranges are shuffled for all values, so that few values share a range.
+FINE_RANGES_PER_DOUBLING = 32
 
 
-def value_range(value: Column) -> Column:
+def value_range(value: Column, per_doubling: int = RANGES_PER_DOUBLING) -> Column:
     """The number of the range that a value lies in; larger values never have a smaller number."""
     value = value.cast("double")
-    return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * RANGES_PER_DOUBLING)
+    return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * per_doubling)
 
 
 def value_counts_ranked(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                        times_col: str | None = None, needed: Column | None = None) -> DataFrame:
+                        times_col: str | None = None, needed: Column | None = None,
+                        range_counts: DataFrame | None = None) -> DataFrame:
     """Per (group, distinct value): count ``_times``, running count ``_up_to`` and group size ``_size``.
 
     ``times_col`` says how often a row counts; each counts once without it.
     Only the ranges for which ``needed`` holds are sorted and returned; it may
     use ``_lower`` and ``_in_range``, the numbers of smaller values and of
     those in the range, and ``_size``.
+
+    ``range_counts``, for few groups, holds ``_times`` by group and fine
+    ``_range``. The needed ranges then go to every task, and values outside
+    them are neither counted nor shuffled.
     """
     times = F.sum(times_col) if times_col else F.count(F.lit(1))
-    counts = (df.filter(F.col(value_col).isNotNull())
-              .groupBy(*group_cols, value_col).agg(times.alias("_times"))
-              .withColumn("_range", value_range(F.col(value_col))))
+    values = df.filter(F.col(value_col).isNotNull())
+    if range_counts is None:
+        counts = (values.groupBy(*group_cols, value_col).agg(times.alias("_times"))
+                  .withColumn("_range", value_range(F.col(value_col))))
     group = Window.partitionBy(*group_cols)
-    totals = counts.groupBy(*group_cols, "_range").agg(F.sum("_times").alias("_in_range"))
+    totals = (counts if range_counts is None else range_counts.where("_range is not null")).groupBy(
+        *group_cols, "_range").agg(F.sum("_times").alias("_in_range"))
     lower = F.sum("_in_range").over(group.orderBy("_range")) - F.col("_in_range")
     keys = [*group_cols, "_range"]
     totals = totals.select(F.struct(*keys).alias("_key"), "_in_range", lower.alias("_lower"), F.sum("_in_range").over(group).alias("_size"))
     if needed is not None:
         totals = totals.where(needed)
+    if range_counts is not None:
+        fine = values.withColumn("_range", value_range(F.col(value_col), FINE_RANGES_PER_DOUBLING))
+        counts = (fine.join(F.broadcast(totals.select("_key")), F.struct(*keys).eqNullSafe(F.col("_key")), "left_semi")
+                  .groupBy(*keys, value_col).agg(times.alias("_times")))
     within = Window.partitionBy(*keys).orderBy(value_col)
     return (counts.join(totals, F.struct(*keys).eqNullSafe(F.col("_key")))
             .withColumn("_within", F.sum("_times").over(within))
@@ -54,13 +67,13 @@ def value_counts_ranked(df: DataFrame, group_cols: Sequence[str], value_col: str
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Mapping[str, float], count_name: str | None = None,
-                    times_col: str | None = None) -> DataFrame:
+                    times_col: str | None = None, range_counts: DataFrame | None = None) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, linearly interpolated at rank p*(n-1).
 
     Nulls are ignored; groups without values are absent. ``probs`` maps output
     column names to probabilities. The value at 0-based rank r is the
     smallest distinct value whose running count exceeds r. ``times_col`` says
-    how often a row counts.
+    how often a row counts; for ``range_counts`` see ``value_counts_ranked``.
     """
     def ranks(p: float) -> tuple[Column, Column]:
         at = F.lit(float(p)) * (F.col("_size") - 1)
@@ -68,7 +81,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
     needed = reduce(Column.__or__, [(rank >= F.col("_lower")) & (rank < F.col("_lower") + F.col("_in_range"))
                                     for p in probs.values() for rank in ranks(p)])
-    ranked = value_counts_ranked(df, group_cols, value_col, times_col, needed)
+    ranked = value_counts_ranked(df, group_cols, value_col, times_col, needed, range_counts)
     aggs: list[Column] = [F.first("_size").alias("_n")]
     for name, p in probs.items():
         for end, rank in zip(("lo", "hi"), ranks(p)):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseworks.operators.ranking import exact_quantiles
+from caseworks.operators.ranking import FINE_RANGES_PER_DOUBLING, exact_quantiles, value_range
 from caseworks.plans import kpi, profile, resolution
 from caseworks.plans.context import CaseData
 
@@ -23,18 +23,26 @@ COMPARED_YEARS = [2019, 2022, 2025]
 MIN_COMPARED_REQUESTS = 1_000
 
 
+def with_totals(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once for every combination of its own values and ``ALL``."""
+    for dimension in dimensions:
+        df = df.withColumn(dimension, F.explode(F.array(F.col(dimension), F.lit(ALL))))
+    return df
+
+
 def drilldown(field: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Field requests, share open and median wait of every combination of ``dimensions``, subtotals included.
 
-    Requests are first counted by dimensions and wait, so that only distinct
-    waits, not requests, are repeated for the subtotals. The waits of a total
-    are ranked over ranges of values, in several tasks.
+    Requests are first counted by dimensions and range of waits. These counts
+    give all volumes and the range that each median lies in. Only the waits in
+    those ranges are then counted one by one.
     """
-    counted = field.groupBy(*dimensions, "hours_to_close").agg(F.count("*").alias("times"), F.count_if(~F.col("is_closed")).alias("open"))
-    for dimension in dimensions:
-        counted = counted.withColumn(dimension, F.explode(F.array(F.col(dimension), F.lit(ALL))))
-    volumes = counted.groupBy(*dimensions).agg(F.sum("times").alias("field_requests"), (F.sum("open") / F.sum("times")).alias("share_open"))
-    medians = exact_quantiles(counted, dimensions, "hours_to_close", {"p50_hours": 0.5}, times_col="times")
+    wait = value_range(F.col("hours_to_close"), FINE_RANGES_PER_DOUBLING)
+    ranges = with_totals(field.groupBy(*dimensions, wait.alias("_range")).agg(
+        F.count("*").alias("_times"), F.count_if(~F.col("is_closed")).alias("open")), dimensions)
+    volumes = ranges.groupBy(*dimensions).agg(F.sum("_times").alias("field_requests"), (F.sum("open") / F.sum("_times")).alias("share_open"))
+    medians = exact_quantiles(with_totals(field.select(*dimensions, "hours_to_close"), dimensions), dimensions, "hours_to_close",
+                              {"p50_hours": 0.5}, range_counts=ranges)
     return volumes.join(medians, list(dimensions), "left")
 
 

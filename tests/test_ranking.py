@@ -55,3 +55,15 @@ def test_several_tasks_rank_a_large_group(spark, rows):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert len(shares) > 3 and max(r["count"] for r in shares) < 0.5 * sum(r["count"] for r in shares)
+
+
+def test_only_values_around_a_quantile_are_counted(spark):
+    df = spark.range(20_000).select((F.col("id") % 2).alias("g"), (F.col("id") / 7).alias("v"))
+    fine = ranking.value_range(F.col("v"), ranking.FINE_RANGES_PER_DOUBLING)
+    ranges = df.groupBy("g", fine.alias("_range")).agg(F.count("*").alias("_times"))
+    middle = F.floor(F.col("_size") / 2)
+    needed = (middle >= F.col("_lower")) & (middle < F.col("_lower") + F.col("_in_range"))
+    assert 0 < ranking.value_counts_ranked(df, ["g"], "v", needed=needed, range_counts=ranges).count() < 1_000
+    got = ranking.exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}, range_counts=ranges)
+    want = ranking.exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9})
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
