@@ -87,3 +87,16 @@ def test_new_checkpoint_on_an_old_folder_is_an_error(spark, odd_dir, scratch):
         run_clean(spark, landing, raw.schema, lookups, out, os.path.join(scratch, "new"))
     run_clean(spark, landing, raw.schema, lookups, out, os.path.join(scratch, "ckpt"))
     assert intake.read_clean_intake(spark, out).count() == rows > 0
+
+
+def test_seen_records_are_kept_on_disk(spark, odd_dir, scratch):
+    raw = read_table(spark, odd_dir, "raw_requests")
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    os.makedirs(landing)
+    land(raw.limit(20), landing, 0)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    run_clean(spark, landing, raw.schema, Lookups.load(spark, odd_dir), os.path.join(scratch, "clean"), ckpt)
+    assert spark.conf.get(provider) == before
+    with open(os.path.join(ckpt, "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
