@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from caseworks.operators import cleaning
+from caseworks.session import settings
 from caseworks.streaming import intake
 from caseworks.tables import Lookups, read_table
 
@@ -100,3 +101,17 @@ def test_seen_records_are_kept_on_disk(spark, odd_dir, scratch):
     assert spark.conf.get(provider) == before
     with open(os.path.join(ckpt, "offsets", "0")) as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
+
+
+def test_state_has_no_more_stores_than_tasks_run_at_once(spark, odd_dir, scratch):
+    raw = read_table(spark, odd_dir, "raw_requests")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "clean")
+    os.makedirs(landing)
+    land(raw.limit(20), landing, 0)
+    slots = spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.shuffle.partitions": str(slots + 9)}):
+        run_clean(spark, landing, raw.schema, Lookups.load(spark, odd_dir), out, os.path.join(scratch, "ckpt"))
+        run_daily(spark, out, os.path.join(scratch, "daily"), os.path.join(scratch, "dckpt"))
+    for checkpoint in ("ckpt", "dckpt"):
+        stores = [n for n in os.listdir(os.path.join(scratch, checkpoint, "state", "0")) if n.isdigit()]
+        assert len(stores) == slots
