@@ -92,8 +92,11 @@ class CaseData:
 
     @cached_property
     def records(self) -> DataFrame:
-        """The raw records without exact repeats, each with its number of copies."""
-        return self.shared_table("records", lambda: cleaning.distinct_records(self.raw))
+        """The raw records without exact repeats, each with its number of copies.
+
+        First copies can lie in few of the files, so that their scan is spread like the raw one.
+        """
+        return spread_scan(self.shared_table("records", lambda: cleaning.distinct_records(self.raw)))
 
     @cached_property
     def requests(self) -> DataFrame:

@@ -110,6 +110,18 @@ def test_records_without_copies_are_not_shuffled(spark):
     assert "LeftAnti" in plan and cleaning.distinct_records(single).count() == 4
 
 
+def test_many_copies_are_told_by_digests(spark):
+    """Extracts that overlap in most records: contents are not shuffled, and the first copies stay."""
+    rows = [(2019 + i // 300, i % 300 + 1, str(i), f"type {i % 70}" if i % 7 else None, "" if i % 2 else "b") for i in range(900)]
+    raw = spark.createDataFrame(rows, "file_year smallint, row_pos long, objectid string, case_summary string, agency string")
+    marks = plain_marks([r.asDict() for r in raw.collect()], ["case_summary", "agency"])
+    got = cleaning.distinct_records(raw, 100)
+    assert {(r.file_year, r.row_pos): r.copies for r in got.collect()} == {at: m[3] for at, m in marks.items() if m[0]}
+    assert sorted(got.collect()) == sorted(cleaning.grouped_records(raw).collect())
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert cleaning.first_copies(raw, 900, max_rows=0) is None
+
+
 def test_white_space_runs_become_one_space(spark):
     texts = [" a\t\n b\u00a0", "a  b", "\u000b\f\r", "a b", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(clean_text("t"))
