@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +65,24 @@ def channel(case_source: Column) -> Column:
             .otherwise(CHANNEL_OTHER))
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Whether a regular expression is found in ``text``.
+
+    Most rules list plain words. Looking for those as they are is much cheaper, and
+    where a word must begin or end, only texts that contain it need the expression.
+    """
+    if re.search(r"[()\[\]{}]|\\[^b]", pattern):
+        return text.rlike(pattern)
+
+    def found(choice: str) -> Column:
+        word = re.sub(r"^(\^|\\b)|(\$|\\b)$", "", choice)
+        if not re.fullmatch("[A-Za-z0-9 ]+", word):
+            return text.rlike(choice)
+        return text.contains(word) if word == choice else text.contains(word) & text.rlike(choice)
+
+    return reduce(Column.__or__, [found(choice) for choice in pattern.split("|")])
+
+
 def rule_category(request_type: Column, rules: Sequence[tuple[int, str, str]]) -> Column:
     """Category of the first rule (lowest priority number) whose regex matches.
 
@@ -73,7 +93,7 @@ def rule_category(request_type: Column, rules: Sequence[tuple[int, str, str]]) -
     lowered = F.lower(request_type)
     expr = None
     for _, category, pattern in sorted(rules):
-        cond = lowered.rlike(pattern)
+        cond = matches(lowered, pattern)
         expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
     return F.lit(None).cast("string") if expr is None else expr
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ _OTHER_SPACE = "\t\n\r\u000B\f\u00A0"
 def clean_text(col: Column | str) -> Column:
     """Collapse white-space runs to one space, trim, and turn blanks into null."""
     c = F.col(col) if isinstance(col, str) else col
-    spaced = F.translate(c, _OTHER_SPACE, " " * len(_OTHER_SPACE))
-    # Few texts have runs, and looking for one is much cheaper than a regular expression.
-    collapsed = F.when(spaced.contains("  "), F.regexp_replace(spaced, " +", " ")).otherwise(spaced)
+    # Few texts have any, and looking for them is much cheaper than changing every text.
+    untidy = reduce(Column.__or__, [c.contains(space) for space in ("  ", *_OTHER_SPACE)])
+    collapsed = F.when(untidy, F.regexp_replace(c, f"[ {_OTHER_SPACE}]+", " ")).otherwise(c)
     return F.nullif(F.trim(collapsed), F.lit(""))
 
 

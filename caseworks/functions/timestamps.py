@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # optional), or year-month-day with a space or 'T' and a 24-hour clock.
 TIMESTAMP_PATTERN = "[M/d/yyyy h:m:s a][yyyy-M-d H:m:s][yyyy-M-d'T'H:m:s]"
 
+# The form nearly all times have, which is read by position: a general pattern takes much longer.
+USUAL_FORM = "^(0[1-9]|1[0-2])/[0-3][0-9]/[12][0-9]{3} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M$"
+
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
@@ -29,8 +32,17 @@ def parse_local_timestamp(col: Column) -> Column:
                                  F.lit(TIMESTAMP_PATTERN + " Z"))
     # Every accepted form starts with a digit; this also keeps a blank text
     # (all optional sections absent) from reading as the epoch.
-    return F.when(col.rlike("^[0-9]"),
-                  F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
+    return F.when(col.rlike(USUAL_FORM), _usual_timestamp(col)).when(
+        col.rlike("^[0-9]"), F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
+
+
+def _usual_timestamp(col: Column) -> Column:
+    """A time in ``USUAL_FORM``; null where the month has no such day."""
+    hour = F.substring(col, 12, 2)
+    hour = (F.when(F.substring(col, 21, 1) == "P", (hour.cast("int") % 12 + 12).cast("string"))
+            .when(hour == "12", "00").otherwise(hour))
+    return F.concat(F.substring(col, 7, 4), F.lit("-"), F.substring(col, 1, 2), F.lit("-"), F.substring(col, 4, 2),
+                    F.lit(" "), hour, F.substring(col, 14, 6)).try_cast("timestamp_ntz")
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -134,7 +134,9 @@ def annotate(df: DataFrame, lookups: Lookups) -> DataFrame:
 
 def request_id(file_year: Column, row_pos: Column) -> Column:
     """``file_year-row_pos`` with the position padded to at least six digits."""
-    return F.format_string("%d-%06d", file_year.cast("int"), row_pos)
+    padded = F.concat(file_year.cast("string"), F.lit("-"), F.lpad(row_pos.cast("string"), 6, "0"))
+    usual = file_year.isNotNull() & (row_pos >= 0) & (row_pos < 1_000_000)
+    return F.when(usual, padded).otherwise(F.format_string("%d-%06d", file_year.cast("int"), row_pos))
 
 
 def record_key(df: DataFrame, columns: list[str]) -> Column:

@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from caseworks.functions.labels import matches
 from caseworks.functions.places import coordinate_reason, grid_cell, to_finite_double
 from caseworks.functions.text import clean_text, normalize_district, normalize_zip, yes_no
 from caseworks.functions.timestamps import (business_day_number, hours_between, month_start,
                                             parse_local_timestamp)
+from caseworks.operators.cleaning import request_id
 
 
 def one_column(spark, values, expr, type_="string"):
@@ -53,6 +55,26 @@ def test_parse_local_timestamp(spark):
     ]
 
 
+def test_usual_times_are_read_by_position(spark):
+    """The usual form gives what the general pattern gives for the same time written in another form."""
+    usual = ["02/29/2020 12:00:00 AM", "12/31/2021 12:59:59 PM", "01/05/2019 01:02:03 PM", "11/30/2024 11:00:09 AM", "02/30/2020 01:00:00 PM"]
+    other = ["2020-02-29 00:00:00", "2021-12-31 12:59:59", "2019-01-05 13:02:03", "2024-11-30 11:00:09", "2020-02-30 13:00:00"]
+    got = one_column(spark, usual, parse_local_timestamp)
+    assert got == one_column(spark, other, parse_local_timestamp) and got[-1] is None and None not in got[:-1]
+
+
+def test_patterns_match_as_regular_expressions(spark):
+    texts = ["tow truck", "stowed", "trash cart", "carton", "swm cart", "my swm", "signs", "signal", "other", "another", "non-emergency", "a|b", "", None]
+    patterns = ["parking|\\btow", "^swm\\b|\\bcart\\b", "\\bsigns?\\b", "^other$|truck", "non.?emergen", "(a|b)x|cart", "[a|b]", "a\\|b", "x|"]
+    for pattern in patterns:
+        assert one_column(spark, texts, lambda c: matches(c, pattern)) == one_column(spark, texts, lambda c: c.rlike(pattern)), pattern
+
+
+def test_request_ids_are_padded(spark):
+    df = spark.createDataFrame([(2020, 7), (2021, 999_999), (2021, 1_234_567), (2022, 0)], "y smallint, p long")
+    assert [r[0] for r in df.select(request_id(F.col("y"), F.col("p"))).collect()] == ["2020-000007", "2021-999999", "2021-1234567", "2022-000000"]
+
+
 def test_hours_and_month(spark):
     df = spark.createDataFrame(
         [(dt.datetime(2021, 1, 1, 10), dt.datetime(2021, 1, 2, 12, 30)),
