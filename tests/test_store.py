@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from caseworks.operators import cleaning
 from caseworks.plans import demand, store
+from caseworks.plans.place import Places
+from caseworks.session import settings
 from caseworks.tables import Lookups, read_table
 
 
@@ -28,6 +30,18 @@ def test_refresh_year_is_repeatable(spark, odd_dir, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_refreshed_year_is_cleaned_by_several_tasks(spark, odd_dir, scratch):
+    """Also when one file holds all of its records."""
+    raw = read_table(spark, odd_dir, "raw_requests").where("file_year = 2021")
+    path, lookups = os.path.join(scratch, "requests"), Lookups.load(spark, odd_dir)
+    raw.dropDuplicates(cleaning.source_columns(raw)).coalesce(1).write.parquet(os.path.join(scratch, "raw"))
+    raw = spark.read.parquet(os.path.join(scratch, "raw"))
+    store.write_clean_table(raw.withColumn("copies", F.lit(1)), lookups, path)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        store.refresh_year(spark, raw, lookups, path, 2021)
+    assert len([f for f in os.listdir(os.path.join(path, "created_year=2021")) if f.endswith(".parquet")]) > 1
+
+
 def test_export_writes_every_table(spark, small_dir, scratch):
     out = os.path.join(scratch, "exports")
     manifest = store.export_bi_files(spark, small_dir, out).collect()
