@@ -29,6 +29,11 @@ def per_1k_per_year(count: str, population: str = "population", years: int = YEA
                   F.col(count) / F.lit(float(years)) / F.col(population) * F.lit(1000.0))
 
 
+# Texts of a request that no table on placed requests reads; addresses take up the most room.
+UNPLACED_COLUMNS = ["incident_address_1", "incident_address_2", "incident_intersection_1", "incident_intersection_2",
+                    "incident_zip", "customer_zip", "case_summary"]
+
+
 class Places:
     """Requests placed in areas and the tables derived from them, for one data folder."""
 
@@ -39,15 +44,18 @@ class Places:
     def areas(self) -> DataFrame:
         return load_neighborhoods(self.data.neighborhoods)
 
+    def placed_requests(self) -> DataFrame:
+        """Cleaned requests with nbhd_id and neighborhood (null when unplaced); every request kept once."""
+        names = self.data.neighborhoods.select("nbhd_id", F.col("nbhd_name").alias("neighborhood"))
+        return assign_areas(self.data.requests, self.data.neighborhoods).join(names, "nbhd_id", "left")
+
     @cached_property
     def placed(self) -> DataFrame:
-        """Cleaned requests with nbhd_id and neighborhood (null when unplaced); every request kept once.
+        """Placed requests without their addresses and summary.
 
         Materialised once per session and folder, like the cleaned table.
         """
-        names = self.data.neighborhoods.select("nbhd_id", F.col("nbhd_name").alias("neighborhood"))
-        return self.data.shared_table("placed", lambda: assign_areas(
-            self.data.requests, self.data.neighborhoods).join(names, "nbhd_id", "left"))
+        return self.data.shared_table("placed", lambda: self.placed_requests().drop(*UNPLACED_COLUMNS))
 
     @cached_property
     def top(self) -> DataFrame:

@@ -67,5 +67,6 @@ def test_build_reads_what_it_has_stored(spark, odd_dir, scratch):
     built = {r.table_name: r for r in store.build_metric_store(spark, data_dir, os.path.join(scratch, "store")).collect()}
     total = spark.read.parquet(built["yearly"].path).agg(F.sum("contacts")).first()[0]
     assert total == built["requests"].rows == built["placed_requests"].rows > early
-    assert "nbhd_id" in spark.read.parquet(built["placed_requests"].path).columns
+    assert {"nbhd_id", "incident_address_1"} <= set(spark.read.parquet(built["placed_requests"].path).columns)
+    assert "incident_address_1" not in Places(spark, data_dir).placed.columns
     assert set(built) == {"requests", "placed_requests", *store.METRIC_TABLES}
