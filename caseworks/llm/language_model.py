@@ -9,6 +9,10 @@ Every sequence of up to ORDER words has a 64-bit key. Texts lie in blocks, and
 keys in parts by their range. A block asks the parts for the counts of its
 sequences, then for what its contexts give up, so no task ever holds more
 than the sequences of one block or part, whatever the size of the vocabulary.
+
+Texts are split into words once. What later steps read of a block are its
+distinct words and the number of each token among them. These are stored by
+block, so that only answers are shuffled to them.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseworks.llm.exchange import NO_ID, Gathered, block_count, dealt, in_blocks, pack, unpack, word_blocks
-from caseworks.llm.storage import stored, table
+from caseworks.llm.storage import stored, stored_by, table
 from caseworks.llm.words import _mix
 
 # Words of the longest sequences that are counted.
@@ -40,6 +44,44 @@ _FACTOR = np.uint64(0xD1342543DE82EF95)
 _HELD, _LENGTH, _TAG = np.uint64(1), np.uint64(7), np.uint64(15)
 
 SENT = "part int, block int, keys binary, value0 binary"
+BLOCK = "block int, doc_id binary, held binary, sizes binary, words binary, places binary"
+
+
+def shrunk(table: pa.Table) -> pa.Table:
+    """A table with its binary columns compressed; each value begins with its former size."""
+    def shrink(value: bytes | None) -> bytes | None:
+        return value if value is None else len(value).to_bytes(8, "little") + pa.compress(value, "zstd", asbytes=True)
+
+    return _with_binaries(table, shrink)
+
+
+def grown(table: pa.Table) -> pa.Table:
+    """The table that ``shrunk`` was given."""
+    def grow(value: bytes | None) -> bytes | None:
+        return value if value is None else pa.decompress(value[8:], int.from_bytes(value[:8], "little"), "zstd", asbytes=True)
+
+    return _with_binaries(table, grow)
+
+
+def _with_binaries(table: pa.Table, change) -> pa.Table:
+    return pa.table({name: pa.array([change(v.as_py()) for v in column], pa.binary()) if pa.types.is_binary(column.type) else column
+                     for name, column in zip(table.column_names, table.columns)})
+
+
+def token_blocks(texts: DataFrame) -> DataFrame:
+    """One row for each block of texts: its documents with their numbers of words, its distinct words, and the places of all words among those."""
+    def encode(key: tuple, rows: pa.Table) -> pa.Table:
+        found = list(word_blocks(rows, lower=True))
+        words, places, times = np.unique(np.concatenate([f[1] for f in found]), return_inverse=True, return_counts=True)
+        # Frequent words get small numbers, which compress well.
+        order = np.lexsort((words, -np.log2(times).astype(int)))
+        words, places = words[order], np.argsort(order)[places]
+        columns = {"doc_id": np.concatenate([f[0] for f in found]), "held": rows.column("held").to_numpy(),
+                   "sizes": np.concatenate([np.diff(f[2]) for f in found]), "words": words, "places": places}
+        return shrunk(pa.table({"block": pa.array([key[0].as_py()], pa.int32())}
+                               | {c: pa.array([pack(v, rising=c == "words")], pa.binary()) for c, v in columns.items()}))
+
+    return texts.groupBy("block").applyInArrow(encode, BLOCK)
 
 
 class Sequences:
@@ -51,16 +93,16 @@ class Sequences:
     an index, ``keys`` can begin with the sequences of ``shortest`` words.
     """
 
-    def __init__(self, texts: pa.Table, order: int, indexed: bool = True, shortest: int = 1):
-        found = list(word_blocks(texts, lower=True))
-        self.doc = np.concatenate([f[0] for f in found])
-        sizes = np.concatenate([np.diff(f[2]) for f in found]) + 2
+    def __init__(self, block: pa.Table, order: int, indexed: bool = True, shortest: int = 1):
+        columns = {c: unpack(v[0], rising=c == "words") for c, v in grown(block).to_pydict().items() if c != "block"}
+        self.doc, self.held_out = columns["doc_id"].view(np.int64), columns["held"].astype(bool)
+        sizes = columns["sizes"].astype(np.int64) + 2
         self.text = np.repeat(np.arange(len(sizes)), sizes)
         self.last = np.cumsum(sizes) - 1
         self.place = np.arange(len(self.text)) - (self.last - sizes + 1)[self.text]
         tokens = np.full(len(self.text), END)
-        tokens[(self.place > 0) & (self.place < sizes[self.text] - 1)] = np.concatenate([f[1] for f in found])
-        held = texts.column("held").to_numpy().astype(np.uint64)[self.text]
+        tokens[(self.place > 0) & (self.place < sizes[self.text] - 1)] = columns["words"][columns["places"].astype(np.int64)]
+        held = columns["held"][self.text]
 
         keys, longer, self.at = [], tokens, []
         for n in range(1, order + 1):
@@ -136,12 +178,12 @@ def _counts_of_length(blocks: DataFrame, n_parts: int, order: int) -> DataFrame:
     One row of each part has no block. Its ``kinds`` say how many sequences of each length
     were seen once, twice and so on, and last how many words there are.
     """
-    def send(key: tuple, texts: pa.Table) -> pa.Table:
-        found = Sequences(texts, order, indexed=False, shortest=order if order > 2 else 1)
-        return dealt(key[0].as_py(), n_parts, found.keys, found.own)
+    def send(key: tuple, block: pa.Table) -> pa.Table:
+        found = Sequences(block, order, indexed=False, shortest=order if order > 2 else 1)
+        return shrunk(dealt(key[0].as_py(), n_parts, found.keys, found.own))
 
     def answer(rows: pa.Table) -> pa.Table:
-        sent = Gathered(rows)
+        sent = Gathered(grown(rows))
         own = sent.value("value0").astype(np.int64)
         total = np.add.reduceat(own, sent.starts)
         first = np.minimum.reduceat(np.where(own > 0, np.arange(len(own)), len(own)), sent.starts)
@@ -151,11 +193,11 @@ def _counts_of_length(blocks: DataFrame, n_parts: int, order: int) -> DataFrame:
         width = DISCOUNT_UP_TO + 3
         kinds = np.bincount(length * width + np.minimum(total, width - 1), minlength=8 * width)
         packed = [pack(v) for v in sent.as_sent(values)]
-        return pa.table({"block": pa.array([*rows.column("block").to_pylist(), None], pa.int32()),
-                         "part": pa.array([rows.column("part")[0].as_py()] * (len(packed) + 1), pa.int32()),
-                         "value0": pa.array([*packed, None], pa.binary()),
-                         "kinds": pa.array([None] * len(packed) + [[*kinds.tolist(), int(total[length == 1].sum())]],
-                                           pa.list_(pa.int64()))})
+        return shrunk(pa.table({
+            "block": pa.array([*rows.column("block").to_pylist(), None], pa.int32()),
+            "part": pa.array([rows.column("part")[0].as_py()] * (len(packed) + 1), pa.int32()),
+            "value0": pa.array([*packed, None], pa.binary()),
+            "kinds": pa.array([None] * len(packed) + [[*kinds.tolist(), int(total[length == 1].sum())]], pa.list_(pa.int64()))}))
 
     return (blocks.groupBy("block").applyInArrow(send, SENT)
             .groupBy("part").applyInArrow(answer, "block int, part int, value0 binary, kinds array<long>"))
@@ -167,13 +209,15 @@ def totals(counts: DataFrame) -> Totals:
     kinds = np.array([sums.get(k, 0) for k in range(8 * width)]).reshape(8, width)
     seen = np.arange(DISCOUNT_UP_TO + 1)
     kept = np.array([np.rint(discounts(dict(enumerate(k.tolist())))[:-1] * seen * UNIT) for k in kinds]).astype(np.int64)
+    # Every count that is discounted gives up something.
+    kept = np.minimum(kept, np.maximum(seen * UNIT - 1, 0))
     given = int(((seen * UNIT - kept[1]) * kinds[1, :-2]).sum())
     return Totals(sums.get(8 * width, 0), int(kinds[1, 1:].sum()), kept, given)
 
 
 def _aligned(answers: pa.Table, column: str) -> np.ndarray:
     """Packed answers of all parts in the order of the keys asked for."""
-    rows = answers.sort_by("part").column(column).to_pylist()
+    rows = grown(answers.select(["part", column])).sort_by("part").column(column).to_pylist()
     return np.concatenate([np.zeros(0, np.int64), *(unpack(r).view(np.int64) for r in rows)])
 
 
@@ -213,22 +257,35 @@ class Contexts:
             self.lower += np.bincount(context, below, size).astype(np.int64)
         # Other blocks know words that follow these, or ask for them.
         length = (found.keys >> np.uint64(1)) & _LENGTH
-        self.shared = np.flatnonzero((answers & 2 > 0) & (self.counts > 0) & (length < len(found.index)))
+        shared = (answers & 2 > 0) & (self.counts > 0) & (length < len(found.index))
+        # The sums matter where a word follows that was never seen there. Elsewhere it only matters whether
+        # a context gives up anything, as each one does that has a discounted count after it.
+        asks = np.zeros(size, bool)
+        for n in range(2, len(found.index) + 1):
+            at = found.at[n - 1]
+            asks[found.index[n - 2, at[self.counts[found.index[n - 1, at]] == 0] - 1]] = True
+        asks |= (self.given == 0) & (self.counts > DISCOUNT_UP_TO)
+        self.asked = np.flatnonzero(shared & asks)
+        self.sent = np.flatnonzero(shared & (asks | (self.lower > 0)))
+        self.asks = asks[self.sent]
+        self.given[(self.given == 0) & (self.counts > 0) & (self.counts <= DISCOUNT_UP_TO)] = 1
 
 
 def context_sums(blocks: DataFrame, counts: DataFrame, known: Totals, n_parts: int, order: int) -> DataFrame:
-    """(block, part, given, lower) over all blocks, for the contexts that a block shares with others."""
-    def send(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        found = Sequences(texts, order)
+    """(block, part, given, lower) over all blocks, for the contexts that a block asks for."""
+    def send(block: pa.Table, answers: pa.Table) -> pa.Table:
+        found = Sequences(block, order)
         own = Contexts(found, _counts(found, answers), known)
-        return dealt(texts.column("block")[0].as_py(), n_parts, found.keys[own.shared],
-                     own.given[own.shared], own.lower[own.shared])
+        return shrunk(dealt(block.column("block")[0].as_py(), n_parts, found.keys[own.sent],
+                            2 * own.given[own.sent] + own.asks, own.lower[own.sent]))
 
     def answer(rows: pa.Table) -> pa.Table:
-        sent = Gathered(rows)
-        sums = [sent.by_block(np.add.reduceat(sent.value(c).view(np.int64), sent.starts)) for c in ("value0", "value1")]
-        return pa.table({"block": rows.column("block"), "part": rows.column("part")}
-                        | {c: pa.array([pack(v) for v in s], pa.binary()) for c, s in zip(("given", "lower"), sums)})
+        sent = Gathered(grown(rows))
+        given, lower = (sent.value(c).view(np.int64) for c in ("value0", "value1"))
+        asks = sent.as_sent(given & 1 == 1)
+        sums = [sent.by_block(np.add.reduceat(v, sent.starts)) for v in (given >> 1, lower)]
+        return shrunk(pa.table({"block": rows.column("block"), "part": rows.column("part")}
+                               | {c: pa.array([pack(v[a]) for v, a in zip(s, asks)], pa.binary()) for c, s in zip(("given", "lower"), sums)}))
 
     return (blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(send, f"{SENT}, value1 binary")
             .groupBy("part").applyInArrow(answer, "block int, part int, given binary, lower binary"))
@@ -269,22 +326,23 @@ def scored(docs: DataFrame, held: Column | None = None, order: int = ORDER) -> D
     if not 2 <= order <= 7:
         raise ValueError("order must be from 2 to 7")
     n = block_count(docs)
-    blocks = in_blocks(docs, n, F.coalesce(held_out() if held is None else held, F.lit(False)).alias("held"))
+    texts = in_blocks(docs, n, F.coalesce(held_out() if held is None else held, F.lit(False)).alias("held"))
+    blocks = stored_by(token_blocks(texts), "block", n, "token_blocks")
     counts = sequence_counts(blocks, n, order)
     known = totals(counts)
     counts = counts.where("block is not null").drop("kinds")
     sums = stored(context_sums(blocks, counts, known, n, order), "context-sums")
 
-    def evaluate(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        found = Sequences(texts, order)
+    def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
+        found = Sequences(block, order)
         own = Contexts(found, _counts(found, answers), known)
         others = answers.filter(answers.column("given").is_valid())
-        own.given[own.shared], own.lower[own.shared] = _aligned(others, "given"), _aligned(others, "lower")
+        own.given[own.asked], own.lower[own.asked] = _aligned(others, "given"), _aligned(others, "lower")
         tokens, size = found.at[0], len(found.doc)
         text, times = found.text[tokens], own.counts[found.index[0, tokens]]
         base = np.log10((times + 1) / (known.tokens + known.types + 1))
         return pa.table({
-            "doc_id": found.doc, "held_out": texts.column("held"), "n_tokens": np.bincount(text, minlength=size),
+            "doc_id": found.doc, "held_out": found.held_out, "n_tokens": np.bincount(text, minlength=size),
             "n_known": np.bincount(text[times > 0], minlength=size), "train_tokens": np.full(size, known.tokens),
             "base_score": np.bincount(text, base, size),
             "score": np.bincount(text, np.log10(_chances(found, own, known)[tokens]), size)})

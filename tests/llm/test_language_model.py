@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseworks.llm import exchange
-from caseworks.llm.language_model import discounts, scored
+from caseworks.llm.language_model import discounts, held_out, scored, token_blocks
+from caseworks.llm.storage import stored_by
 
 
 def made_up_texts(n=300, seed=1):
@@ -133,3 +134,11 @@ def test_odd_rows(spark):
     assert len({r.score for r in got}) == 1
     assert scored(frame(spark, [])).count() == 0
     assert scored(frame(spark, [(1, "a")]), F.lit(True)).first().score == 0
+
+
+def test_texts_are_shuffled_once(spark):
+    texts = exchange.in_blocks(frame(spark, made_up_texts()), 5, held_out().alias("held"))
+    blocks = stored_by(token_blocks(texts), "block", 5, "token_blocks")
+    grouped = blocks.groupBy("block").applyInArrow(lambda rows: rows.select(["block"]), "block int")
+    assert sorted(r.block for r in grouped.collect()) == [0, 1, 2, 3, 4]
+    assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
